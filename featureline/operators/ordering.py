@@ -109,3 +109,36 @@ def shuffle_rows(df: DataFrame, seed: int, name: str = "position") -> DataFrame:
     cols = df.columns
     keyed = df.withColumn("__shuffle", shuffle_key(seed, cols))
     return with_positions(keyed, ["__shuffle", *cols], name=name).drop("__shuffle")
+
+
+def running_max(df: DataFrame, order_by: list, value: str, name: str, partitions: int | None = None) -> DataFrame:
+    """Append ``name``: the maximum of ``value`` over this row and every earlier row in
+    ``order_by`` order (nulls ignored; null while no value has been seen).
+
+    Distributed like ``with_positions``: range partitions are scanned in order by an
+    Arrow-batched pandas pass that carries the running maximum across batches, and the
+    maximum of all earlier partitions (a one-row-per-partition table) is folded in.
+    """
+    from pyspark.sql import types as T
+
+    order = _order_columns(order_by)
+    n = _partitions(df, partitions)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn(_PID, F.spark_partition_id())
+    schema = T.StructType([*ranged.schema.fields, T.StructField("__local", T.DoubleType())])
+
+    def scan(batches):
+        carry = None
+        for pdf in batches:
+            local = pdf[value].astype("float64").cummax().ffill()
+            if carry is not None:
+                local = local.fillna(carry).clip(lower=carry)
+            if local.notna().any():
+                carry = float(local.dropna().iloc[-1])
+            yield pdf.assign(__local=local.astype("float64"))
+
+    scanned = ranged.mapInPandas(scan, schema)
+    part = ranged.groupBy(_PID).agg(F.max(value).cast("double").alias("__part_max"))
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carries = part.select(_PID, F.max("__part_max").over(before).alias("__carry"))
+    out = scanned.join(F.broadcast(carries), _PID).withColumn(name, F.greatest("__local", "__carry"))
+    return out.drop(_PID, "__local", "__carry")
