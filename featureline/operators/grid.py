@@ -35,13 +35,14 @@ def plus_micros(ts: Column, micros: Column) -> Column:
     )
 
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
 
 def _bucket(time_col: str, bucket_seconds: int) -> Column:
     """Bucket number of a zoneless time: whole ``bucket_seconds`` spans since the epoch,
     computed without any time zone so the numbering is monotone in time."""
-    return F.floor(micros_between(F.col(time_col), _EPOCH) / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    return F.floor(micros_between(F.col(time_col), _epoch()) / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
 def consecutive_instants(

@@ -136,3 +136,9 @@ def series_conversion_resume(spark: SparkSession, folder: str, stop_seconds: flo
     stop_after(spark, stop_seconds, lambda: convert_wide(spark, src, f"{run}/parquet"))
     convert_wide(spark, src, f"{run}/parquet")
     return spark.read.schema(WIDE_SCHEMA).parquet(f"{run}/parquet")
+
+
+# Reference SQL (DuckDB dialect): a lossless conversion returns exactly the source rows.
+SERIES_ROUND_TRIP_SQL = (
+    "SELECT site_id, event_time1, C1, C2, C3, C4, C5, C6, C7, C8, C9, C10, ingest_time FROM wide_readings"
+)

@@ -196,3 +196,50 @@ def incremental_moments(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_dir(spark, "incremental_moments")
     running_moments(partials).write.mode("overwrite").partitionBy("day").parquet(out)
     return spark.read.parquet(out).select("day", "column_name", "n", "mean", "stddev_samp")
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the entry points above.
+
+
+def _fit_sql(std: str, where: str = "") -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, {std}({c}) AS std FROM wide_readings {where}"
+        for c in WIDE_MEASURES
+    )
+
+
+SCALER_FIT_UNIT_STD_SQL = _fit_sql("stddev_samp")
+SCALER_FIT_ZSCORE_SQL = _fit_sql("stddev_pop")
+
+SCALER_APPLY_SAVED_SQL = (
+    "SELECT site_id, event_time1, ingest_time, "
+    + ", ".join(
+        f"CASE WHEN w.{c} IS NULL THEN NULL WHEN s.{c} IS NULL OR s.{c} = 0 THEN 0.0 ELSE w.{c} / s.{c} END AS {c}_scaled"
+        for c in WIDE_MEASURES
+    )
+    + " FROM wide_readings w CROSS JOIN (SELECT "
+    + ", ".join(f"stddev_samp({c}) AS {c}" for c in WIDE_MEASURES)
+    + " FROM wide_readings WHERE event_time1 < TIMESTAMP '2025-07-25 00:00:00') s "
+    "WHERE w.event_time1 >= TIMESTAMP '2025-07-25 00:00:00'"
+)
+
+PER_SITE_SCALING_SQL = (
+    "SELECT site_id, event_time1, ingest_time, "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN NULL WHEN coalesce(stddev_pop({c}) OVER s, 0) = 0 THEN 0.0 "
+        f"ELSE ({c} - avg({c}) OVER s) / stddev_pop({c}) OVER s END AS {c}_scaled"
+        for c in WIDE_MEASURES
+    )
+    + " FROM wide_readings WINDOW s AS (PARTITION BY site_id)"
+)
+
+INCREMENTAL_MOMENTS_SQL = (
+    "WITH d AS (SELECT DISTINCT CAST(ingest_time AS DATE) AS day FROM wide_readings) "
+    + " UNION ALL ".join(
+        f"SELECT d.day, '{c}' AS column_name, count(w.{c}) AS n, avg(w.{c}) AS mean, "
+        f"stddev_samp(w.{c}) AS stddev_samp FROM d JOIN wide_readings w "
+        f"ON CAST(w.ingest_time AS DATE) <= d.day GROUP BY d.day"
+        for c in WIDE_MEASURES
+    )
+)

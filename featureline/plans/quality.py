@@ -13,6 +13,7 @@ from featureline.operators import cleaning, grid, profiling
 from featureline.operators.scaling import moments_long
 from featureline.sinks.files import write_parquet
 from featureline.sources.files import read_table
+from featureline.sources.schemas import SCHEMAS
 from featureline.workspace import fresh_dir
 
 PROFILED_TABLES = ["wide_readings", "narrow_readings", "sites", "reading_lines", "staff_batches"]
@@ -161,3 +162,111 @@ def spine_aligned_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the entry points above.
+
+
+_ALL_WIDE = ", ".join(["site_id", WIDE_TIME, *WIDE_MEASURES, "ingest_time"])
+
+
+def _quality_sql(table: str, measures: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+        f"count(*) FILTER (WHERE {c} < 9999) AS below, count(*) FILTER (WHERE {c} > 999998) AS above FROM {table}"
+        for c in measures
+    )
+
+
+MEASURE_QUALITY_PROFILE_SQL = (
+    _quality_sql("wide_readings", WIDE_MEASURES) + " UNION ALL " + _quality_sql("narrow_readings", NARROW_MEASURES)
+)
+
+DUPLICATE_INSTANTS_SQL = (
+    "SELECT site_id, event_time1, sum(c) AS copies, count(*) AS versions, min(ingest_time) AS first_ingest, "
+    f"max(ingest_time) AS last_ingest FROM (SELECT {_ALL_WIDE}, count(*) AS c FROM wide_readings "
+    f"WHERE event_time1 IS NOT NULL GROUP BY {_ALL_WIDE}) GROUP BY site_id, event_time1 HAVING sum(c) > 1"
+)
+
+LATE_ARRIVAL_PROFILE_SQL = (
+    "SELECT site_id, CAST(event_time1 AS DATE) AS day, count(*) AS rows, "
+    f"count(*) FILTER (WHERE epoch_us(ingest_time) - epoch_us(event_time1) > {LATENESS_SECONDS} * 1000000) "
+    "AS late_rows, max((epoch_us(ingest_time) - epoch_us(event_time1)) / 1e6) AS max_delay_seconds "
+    "FROM wide_readings WHERE event_time1 IS NOT NULL GROUP BY ALL"
+)
+
+ORPHAN_SITE_READINGS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, site_id, count(*) AS rows FROM {t} "
+    "WHERE site_id NOT IN (SELECT site_id FROM sites) GROUP BY site_id"
+    for t in ("wide_readings", "narrow_readings")
+)
+
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({len(SCHEMAS[t].fields)} AS INTEGER) AS column_count "
+    f"FROM {t}"
+    for t in PROFILED_TABLES
+)
+
+
+def _footprint_sql() -> str:
+    parts = []
+    for t in PROFILED_TABLES:
+        for f in SCHEMAS[t].fields:
+            kind = f.dataType.simpleString().lower()
+            if kind == "string":
+                size = f"coalesce(sum(strlen({f.name})), 0)"
+            else:
+                size = f"{4 if kind == 'int' else 8} * count({f.name})"
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, '{kind}' AS data_type, "
+                f"CAST({size} AS BIGINT) AS bytes FROM {t}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_FOOTPRINT_SQL = _footprint_sql()
+
+
+def _moments_sql(table: str, measures: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, "
+        f"stddev_pop({c}) AS stddev_pop, stddev_samp({c}) AS stddev_samp FROM {table}"
+        for c in measures
+    )
+
+
+MEASURE_MOMENTS_SQL = _moments_sql("wide_readings", WIDE_MEASURES) + " UNION ALL " + _moments_sql(
+    "narrow_readings", NARROW_MEASURES
+)
+
+SITE_DAILY_MOMENTS_SQL = " UNION ALL ".join(
+    f"SELECT site_id, CAST(event_time1 AS DATE) AS day, '{c}' AS column_name, count({c}) AS n, avg({c}) AS mean, "
+    f"stddev_samp({c}) AS stddev_samp FROM wide_readings WHERE event_time1 IS NOT NULL GROUP BY site_id, day"
+    for c in WIDE_MEASURES
+)
+
+WIDE_NARROW_COVERAGE_SQL = """
+WITH w AS (SELECT site_id, event_time1 AS t, count(*) AS w FROM wide_readings GROUP BY ALL),
+n AS (SELECT site_id, event_time2 AS t, count(*) AS n FROM narrow_readings GROUP BY ALL),
+j AS (SELECT coalesce(w.site_id, n.site_id) AS site_id, coalesce(w.w, 0) AS w, coalesce(n.n, 0) AS n
+      FROM w FULL OUTER JOIN n ON w.site_id = n.site_id AND w.t = n.t)
+SELECT site_id, sum(w)::BIGINT AS wide_rows, sum(n)::BIGINT AS narrow_rows, sum(w * n)::BIGINT AS paired_rows,
+       sum(CASE WHEN n = 0 THEN w ELSE 0 END)::BIGINT AS wide_unpaired,
+       sum(CASE WHEN w = 0 THEN n ELSE 0 END)::BIGINT AS narrow_unpaired
+FROM j GROUP BY site_id
+"""
+
+READINGS_EXACT_DEDUP_SQL = "SELECT DISTINCT * FROM wide_readings"
+
+READING_GAPS_SQL = """
+WITH k AS (SELECT DISTINCT site_id, event_time1 FROM wide_readings WHERE event_time1 IS NOT NULL),
+p AS (SELECT site_id, event_time1,
+             lag(event_time1) OVER (PARTITION BY site_id ORDER BY event_time1) AS prev FROM k),
+d AS (SELECT site_id, prev, event_time1, epoch_us(event_time1) - epoch_us(prev) AS d FROM p WHERE prev IS NOT NULL),
+c AS (SELECT site_id, d, count(*) AS n FROM d GROUP BY ALL),
+s AS (SELECT site_id, arg_min(d, (-n, d)) AS step FROM c GROUP BY site_id)
+SELECT d.site_id, d.prev AS gap_start, d.event_time1 AS gap_end, s.step / 1e6 AS step_seconds,
+       CAST(round(CAST(d.d AS DECIMAL(38, 6)) / s.step) - 1 AS BIGINT) AS missing
+FROM d JOIN s USING (site_id) WHERE d.d * 2 > s.step * 3
+"""

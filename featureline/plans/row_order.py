@@ -32,7 +32,7 @@ def chunk_assignment(spark: SparkSession, folder: str) -> DataFrame:
     chunked = with_chunks(wide, WIDE_ORDER, CHUNKS)
     out = fresh_dir(spark, "chunk_assignment")
     write_chunks(chunked.select("chunk", "position", *WIDE_SCHEMA.fieldNames()), out, "chunk", ["position"])
-    schema = T.StructType([*WIDE_SCHEMA.fields, T.StructField("position", T.LongType())])
+    schema = T.StructType([T.StructField("position", T.LongType()), *WIDE_SCHEMA.fields])
     back = read_csv(spark, out, schema)
     return back.select("position", F.col("chunk").cast("int").alias("chunk"), "site_id", WIDE_TIME, "ingest_time")
 

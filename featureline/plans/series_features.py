@@ -427,8 +427,10 @@ def _branch_sql(name: str, cases: list[str], inputs: list[str]) -> str:
     return f"SELECT '{name}' AS feature, CASE WHEN {nulls} THEN 0 {body} ELSE {n} END AS branch FROM t"
 
 
-FEATURE_BRANCH_COUNTS_SQL = (
-    f"WITH t AS ({SERIES_FEATURES_SQL}) SELECT feature, branch, count(*) AS rows FROM ("
+def branch_counts_sql(source_sql: str) -> str:
+    """SQL counting rule branches of the six features over the rows of ``source_sql``."""
+    return (
+    f"WITH t AS ({source_sql}) SELECT feature, CAST(branch AS INTEGER) AS branch, count(*) AS rows FROM ("
     + " UNION ALL ".join(
         [
             "SELECT 'feature11' AS feature, CASE WHEN C1_scaled IS NULL OR C2_scaled IS NULL THEN 0 ELSE 1 END AS branch FROM t",
@@ -443,7 +445,10 @@ FEATURE_BRANCH_COUNTS_SQL = (
         ]
     )
     + ") GROUP BY feature, branch"
-)
+    )
+
+
+FEATURE_BRANCH_COUNTS_SQL = branch_counts_sql(SERIES_FEATURES_SQL)
 
 
 def _chunked_sql() -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featureline.functions.times import ntz_to_utc_instant, utc_instant_to_ntz
 from featureline.sources.files import CSV_WRITE_TIMESTAMP_FORMAT
 
 
@@ -61,7 +62,7 @@ def write_int96(df: DataFrame, path: str, time_cols: list[str], compression: str
     previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
     try:
         spark.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
-        out = df.withColumns({c: _ntz_to_utc_instant(F.col(c)) for c in time_cols})
+        out = df.withColumns({c: ntz_to_utc_instant(F.col(c)) for c in time_cols})
         write_parquet(out, path, compression)
     finally:
         spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
@@ -70,25 +71,7 @@ def write_int96(df: DataFrame, path: str, time_cols: list[str], compression: str
 def read_int96(spark, path: str, time_cols: list[str]) -> DataFrame:
     """Read files written by ``write_int96``, returning the zoneless times unchanged."""
     df = spark.read.parquet(path)
-    return df.withColumns({c: _utc_instant_to_ntz(F.col(c)) for c in time_cols})
-
-
-def _ntz_to_utc_instant(col: Column) -> Column:
-    """The instant whose UTC wall-clock reading equals the zoneless value."""
-    seconds = F.date_part(F.lit("SECOND"), col)
-    return F.make_timestamp_ltz(
-        F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), seconds, F.lit("UTC")
-    )
-
-
-def _utc_instant_to_ntz(col: Column) -> Column:
-    """The zoneless value equal to the instant's UTC wall-clock reading, to the microsecond."""
-    micros = F.unix_micros(col)
-    day = 86_400_000_000
-    days = F.floor(micros / F.lit(day)).cast("long")
-    rest = (micros - days * F.lit(day)).cast("decimal(18,0)") / F.lit(1_000_000)
-    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    return epoch + F.make_dt_interval(days.cast("int"), F.lit(0), F.lit(0), rest.cast("decimal(18,6)"))
+    return df.withColumns({c: utc_instant_to_ntz(F.col(c)) for c in time_cols})
 
 
 def write_chunks(df: DataFrame, path: str, chunk_col: str, order_cols: list[str]) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 import duckdb
@@ -27,11 +28,21 @@ def to_pandas(df) -> pd.DataFrame:
     return df.toPandas()
 
 
+def _plain(v):
+    if v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(None if (x is None or (isinstance(x, float) and np.isnan(x))) else int(x) if isinstance(x, (int, np.integer)) else x for x in v)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    return v
+
+
 def _normalise(pdf: pd.DataFrame) -> pd.DataFrame:
     out = pdf.copy()
     for c in out.columns:
         if out[c].dtype == object:
-            out[c] = out[c].map(lambda v: tuple(v) if isinstance(v, (list, np.ndarray)) else v)
+            out[c] = out[c].map(_plain)
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = out[c].astype("datetime64[us]")
     return out
