@@ -38,7 +38,7 @@ def merge_arrivals(
     dated = arrivals.filter(F.col(time_col).isNotNull()).withColumn(ARRIVAL_DATE, F.to_date(ingest))
     reduced = keep_one_per_key(dated, [ARRIVAL_DATE, site, time_col], latest_order(measures, ingest))
     (
-        reduced.repartition(ARRIVAL_DATE, site).write.mode("overwrite")
+        reduced.repartitionByRange(ARRIVAL_DATE, site).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ARRIVAL_DATE)
         .parquet(table_path)

@@ -243,9 +243,14 @@ def series_features_zscore_chunks(spark: SparkSession, folder: str) -> DataFrame
     from featureline.sources.files import read_csv
     from featureline.workspace import fresh_dir
 
+    from featureline.workspace import materialize
+
     wide, narrow = _inputs(spark, folder)
+    # Each reduced table feeds its fit and the output: write it once instead of
+    # recomputing the per-key reduction for each.
     table = zscore_chunked_features(
-        latest_per_instant(wide, WIDE_TIME, WIDE_MEASURES), latest_per_instant(narrow, NARROW_TIME, NARROW_MEASURES)
+        materialize(latest_per_instant(wide, WIDE_TIME, WIDE_MEASURES), "wide-latest"),
+        materialize(latest_per_instant(narrow, NARROW_TIME, NARROW_MEASURES), "narrow-latest"),
     )
     out = fresh_dir(spark, "series_features_zscore_chunks")
     write_chunks(table, out, "chunk", ["position"])

@@ -13,17 +13,17 @@ as a fixpoint over all pending lines at once, in a few distributed passes:
 
 * with the current candidate batches, the id of a missing line j is
   ``K(j) + max(M0, max over earlier given lines i of (g_i - K(i))) + 1``, where K counts
-  the missing lines before a line and M0 is the table's largest positive id; K is a
-  dense position and the inner maximum a running maximum, both computed over range
-  partitions rather than a single-partition window;
+  the missing lines before a line and M0 is the table's largest positive id; K and the
+  inner maximum come from one scan over range partitions plus one summary row per
+  partition, never a single-partition window;
 * a given id conflicts when an earlier line (in load order) holds the same id;
 * the first conflicting batch is refused for certain, and so is every later batch whose
   given id collides with the now-final prefix of accepted batches; the rest is
   recomputed without them.
 
 Each round refuses at least one batch, and rounds only repeat for conflicts that depend
-on ids assigned after an earlier refusal. Intermediate results are checkpointed to the
-shared folder, so a lost executor never replays the whole history.
+on ids assigned after an earlier refusal. Intermediate results are written as tables in
+the shared working folder, so a lost executor never replays the whole history.
 
 The table keeps two lineage columns (``batch_id``, ``line_no``) next to its key, and a
 load log records every refused batch with its reason. A restarted load skips every
@@ -35,10 +35,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from featureline.operators.ordering import running_max, with_positions
+from featureline.operators.ordering import with_positions
 from featureline.sources.files import read_table
-from featureline.workspace import fresh_dir
+from featureline.workspace import fresh_dir, materialize
 
 MAX_LENGTH = 255
 ORDER = ["submitted_at", "batch_id", "line_no"]
@@ -92,22 +93,58 @@ def _certain_refusals(lines: DataFrame, table: DataFrame) -> DataFrame:
     return refusals.groupBy("batch_id").agg(F.min("reason").alias("reason"))
 
 
-def assign_ids(lines: DataFrame, start_max: int) -> DataFrame:
-    """Ids for every line of the given candidate lines, as if all batches were accepted."""
-    numbered = with_positions(lines, ORDER, name="__p_all")
-    given = numbered.filter(F.col("employee_id").isNotNull())
-    missing = numbered.filter(F.col("employee_id").isNull())
-    given = with_positions(given, ORDER, name="__p_given").withColumn(
-        "__k", F.col("__p_all") - F.col("__p_given")
-    ).withColumn("__v", F.when(F.col("employee_id") > 0, F.col("employee_id") - F.col("__k"))).drop("__p_given")
-    missing = with_positions(missing, ORDER, name="__p_missing").withColumn(
-        "__k", F.col("__p_missing") - 1
-    ).withColumn("__v", F.lit(None).cast("long")).drop("__p_missing")
-    both = given.unionByName(missing)
-    scanned = running_max(both, ORDER, "__v", "__rmax")
-    base = F.greatest(F.lit(start_max).cast("double"), F.coalesce(F.col("__rmax"), F.lit(float(start_max))))
-    new_id = (F.col("__k") + base + 1).cast("long")
-    return scanned.withColumn("id", F.coalesce(F.col("employee_id"), new_id)).drop("__p_all", "__k", "__v", "__rmax")
+def assign_ids(lines: DataFrame, start_max: int, partitions: int | None = None) -> DataFrame:
+    """Ids for every line of the candidate lines, as if all their batches were accepted.
+
+    One range-partitioned scan in load order: within each partition, an Arrow-batched
+    pandas pass counts the id-less lines seen so far (K) and keeps the running maximum of
+    ``g - K`` over lines with a positive given id; one summary row per partition then
+    supplies what all earlier partitions contribute.
+    """
+    spark = lines.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    order = [F.col(c).asc() for c in ORDER]
+    ranged = lines.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("__pid", F.spark_partition_id())
+    schema = T.StructType(
+        [*ranged.schema.fields, T.StructField("__k_local", T.LongType()), T.StructField("__v_local", T.DoubleType()),
+         T.StructField("__rm_local", T.DoubleType())]
+    )
+
+    def scan(batches):
+        seen_missing, best = 0, None
+        for pdf in batches:
+            missing = pdf["employee_id"].isna().astype("int64")
+            k_local = missing.cumsum() - missing + seen_missing
+            given = pdf["employee_id"].astype("float64")
+            v_local = (given - k_local).where(given > 0)
+            rm = v_local.cummax().ffill()
+            if best is not None:
+                rm = rm.fillna(best).clip(lower=best)
+            if rm.notna().any():
+                best = float(rm.dropna().iloc[-1])
+            seen_missing += int(missing.sum())
+            yield pdf.assign(__k_local=k_local.astype("int64"), __v_local=v_local, __rm_local=rm)
+
+    scanned = materialize(ranged.mapInPandas(scan, schema), "staff-scan")
+    parts = scanned.groupBy("__pid").agg(
+        F.sum(F.col("employee_id").isNull().cast("long")).alias("__missing"), F.max("__v_local").alias("__vmax")
+    ).collect()  # one row per range partition
+    carries, k_carry, v_carry = [], 0, None
+    for r in sorted(parts, key=lambda r: r["__pid"]):
+        carries.append((r["__pid"], k_carry, v_carry))
+        if r["__vmax"] is not None:
+            shifted = r["__vmax"] - k_carry
+            v_carry = shifted if v_carry is None else max(v_carry, shifted)
+        k_carry += r["__missing"]
+    carry_df = spark.createDataFrame(carries, "__pid int, __k_carry long, __v_carry double")
+    out = scanned.join(F.broadcast(carry_df), "__pid")
+    k = F.col("__k_carry") + F.col("__k_local")
+    reach = F.greatest(F.col("__v_carry"), F.col("__rm_local") - F.col("__k_carry"))
+    base = F.greatest(F.lit(float(start_max)), F.coalesce(reach, F.lit(float(start_max))))
+    new_id = (k + base + 1).cast("long")
+    return out.withColumn("id", F.coalesce(F.col("employee_id"), new_id)).drop(
+        "__pid", "__k_local", "__v_local", "__rm_local", "__k_carry", "__v_carry"
+    )
 
 
 def _first_conflicts(assigned: DataFrame) -> DataFrame:
@@ -124,11 +161,11 @@ def _first_conflicts(assigned: DataFrame) -> DataFrame:
 def decide(spark: SparkSession, lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted lines with ``id``, refused batches with ``reason``)."""
     start_max = table.agg(F.max(F.when(F.col("employee_id") > 0, F.col("employee_id")))).first()[0] or 0
-    refused = _certain_refusals(lines, table).checkpoint()
+    refused = materialize(_certain_refusals(lines, table), "staff-refused")
     while True:
         candidates = lines.join(refused.select("batch_id"), "batch_id", "left_anti")
-        assigned = assign_ids(candidates, start_max).checkpoint()
-        conflicts = _first_conflicts(assigned).checkpoint()
+        assigned = assign_ids(candidates, start_max)
+        conflicts = materialize(_first_conflicts(assigned), "staff-conflicts")
         first = conflicts.orderBy("submitted_at", "batch_id").select("submitted_at", "batch_id").first()
         if first is None:
             return assigned, refused
@@ -139,7 +176,9 @@ def decide(spark: SparkSession, lines: DataFrame, table: DataFrame) -> tuple[Dat
             F.when(F.col("batch_id") == F.col("earlier_batch"), F.lit("id_repeated")).otherwise(F.lit("id_taken"))
             .alias("reason"),
         )
-        refused = refused.unionByName(certain).groupBy("batch_id").agg(F.min("reason").alias("reason")).checkpoint()
+        refused = materialize(
+            refused.unionByName(certain).groupBy("batch_id").agg(F.min("reason").alias("reason")), "staff-refused"
+        )
 
 
 def load_batches(
@@ -149,7 +188,7 @@ def load_batches(
     create_tables(spark, database, location)
     table = spark.table(f"`{database}`.employee")
     log = spark.table(f"`{database}`.employee_load_log")
-    lines = pending_lines(batches, table, log, max_batches).checkpoint()
+    lines = materialize(pending_lines(batches, table, log, max_batches), "staff-pending")
     if lines.isEmpty():
         return
     accepted, refused = decide(spark, lines, table)

@@ -33,3 +33,15 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the shared root and return it read back.
+
+    Cuts the lineage in one pass (a reliable ``checkpoint()`` computes its input twice
+    unless cached), and the table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
