@@ -77,11 +77,15 @@ def attach_by_key(
 ) -> DataFrame:
     """Join a per-key summary (``small``) onto a large table.
 
-    The summary is broadcast only after its size is checked (row count times an 8-byte
-    width per column, against ``max_broadcast_bytes``). Beyond that it is a shuffle join,
-    where adaptive execution splits any oversized partition of the large side (a hot key
-    holding a large share of rows) across several tasks.
+    The summary is first written once to the shared working folder, so counting it and
+    joining it do not compute it twice. It is broadcast only after its size is checked
+    (row count times an 8-byte width per column, against ``max_broadcast_bytes``). Beyond
+    that it is a shuffle join, where adaptive execution splits any oversized partition of
+    the large side (a hot key holding a large share of rows) across several tasks.
     """
+    from featureline.workspace import materialize
+
+    small = materialize(small, "summary")
     rows = small.count()
     width = 8 * max(1, len(small.columns)) + 16
     if rows * width <= max_broadcast_bytes:

@@ -15,6 +15,8 @@ shape the statistics. Nothing is filtered or semi-joined ahead of the fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,8 +71,13 @@ def series_features(
     Models are fitted on the whole inputs unless given. Rows are ordered by
     (event_time2, site_id). ``site=None`` pairs on time alone.
     """
-    wide_model = wide_model or ScalerModel.fit(wide, WIDE_MEASURES, mode)
-    narrow_model = narrow_model or ScalerModel.fit(narrow, NARROW_MEASURES, mode)
+    if wide_model is None or narrow_model is None:
+        # The two fits are independent scans: run them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            wide_fit = pool.submit(ScalerModel.fit, wide, WIDE_MEASURES, mode)
+            narrow_fit = pool.submit(ScalerModel.fit, narrow, NARROW_MEASURES, mode)
+            wide_model = wide_model or wide_fit.result()
+            narrow_model = narrow_model or narrow_fit.result()
     w = scored_series(wide, WIDE_MEASURES, WIDE_FEATURES, wide_model, dtype)
     n = scored_series(narrow, NARROW_MEASURES, NARROW_FEATURES, narrow_model, dtype)
     head = [site] if site else []
@@ -86,8 +93,10 @@ def zscore_chunked_features(
 ) -> DataFrame:
     """Centred variant over one-row-per-key inputs: one key column ``event_time``, the wide
     block then the narrow one, z-score features, and a ``chunk`` number 1..k in time order."""
-    wm = ScalerModel.fit(wide_clean, WIDE_MEASURES, "zscore")
-    nm = ScalerModel.fit(narrow_clean, NARROW_MEASURES, "zscore")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        wide_fit = pool.submit(ScalerModel.fit, wide_clean, WIDE_MEASURES, "zscore")
+        narrow_fit = pool.submit(ScalerModel.fit, narrow_clean, NARROW_MEASURES, "zscore")
+        wm, nm = wide_fit.result(), narrow_fit.result()
     w = scored_series(wide_clean, WIDE_MEASURES, WIDE_FEATURES, wm)
     n = scored_series(narrow_clean, NARROW_MEASURES, NARROW_FEATURES, nm)
     w = w.select(SITE, WIDE_TIME, *WIDE_MEASURES, *scaled(WIDE_MEASURES), *WIDE_FEATURE_NAMES)
