@@ -443,22 +443,21 @@ def _branch_sql(name: str, cases: list[str], inputs: list[str]) -> str:
 
 def branch_counts_sql(source_sql: str) -> str:
     """SQL counting rule branches of the six features over the rows of ``source_sql``."""
+    product = "SELECT '{f}' AS feature, CASE WHEN {a} IS NULL OR {b} IS NULL THEN 0 ELSE 1 END AS branch FROM t"
+    parts = [
+        product.format(f="feature11", a="C1_scaled", b="C2_scaled"),
+        _branch_sql("feature12", ["C2_scaled > 0.65 OR C4_scaled > 0.65", "C2_scaled < 0.35 OR C4_scaled > 0.35"],
+                    ["C2_scaled", "C4_scaled"]),
+        _branch_sql("feature13", ["C6_scaled > 0.5", "C6_scaled < 0.25"], ["C6_scaled", "C8_scaled", "C10_scaled"]),
+        product.format(f="feature21", a="C21_scaled", b="C22_scaled"),
+        _branch_sql("feature22", ["C21_scaled < 0.25", "C21_scaled < 0.5", "C21_scaled < 0.75"],
+                    ["C21_scaled", "C22_scaled"]),
+        _branch_sql("feature23", ["C23_scaled > 0.5", "C23_scaled < 0.25"], ["C23_scaled", "C24_scaled", "C25_scaled"]),
+    ]
     return (
-    f"WITH t AS ({source_sql}) SELECT feature, CAST(branch AS INTEGER) AS branch, count(*) AS rows FROM ("
-    + " UNION ALL ".join(
-        [
-            "SELECT 'feature11' AS feature, CASE WHEN C1_scaled IS NULL OR C2_scaled IS NULL THEN 0 ELSE 1 END AS branch FROM t",
-            _branch_sql("feature12", ["C2_scaled > 0.65 OR C4_scaled > 0.65", "C2_scaled < 0.35 OR C4_scaled > 0.35"],
-                        ["C2_scaled", "C4_scaled"]),
-            _branch_sql("feature13", ["C6_scaled > 0.5", "C6_scaled < 0.25"], ["C6_scaled", "C8_scaled", "C10_scaled"]),
-            "SELECT 'feature21' AS feature, CASE WHEN C21_scaled IS NULL OR C22_scaled IS NULL THEN 0 ELSE 1 END AS branch FROM t",
-            _branch_sql("feature22", ["C21_scaled < 0.25", "C21_scaled < 0.5", "C21_scaled < 0.75"],
-                        ["C21_scaled", "C22_scaled"]),
-            _branch_sql("feature23", ["C23_scaled > 0.5", "C23_scaled < 0.25"],
-                        ["C23_scaled", "C24_scaled", "C25_scaled"]),
-        ]
-    )
-    + ") GROUP BY feature, branch"
+        f"WITH t AS ({source_sql}) SELECT feature, CAST(branch AS INTEGER) AS branch, count(*) AS rows FROM ("
+        + " UNION ALL ".join(parts)
+        + ") GROUP BY feature, branch"
     )
 
 

@@ -4,10 +4,9 @@ import threading
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from featureline.plans import conversion
-from featureline.sinks.files import file_manifest, read_int96, write_csv, write_int96, write_parquet, write_time_ranges
+from featureline.sinks.files import read_int96, write_csv, write_int96, write_parquet, write_time_ranges
 from featureline.sources.files import read_csv, read_table
 from featureline.sources.schemas import WIDE_SCHEMA
 from featureline.workspace import fresh_dir

@@ -3,7 +3,6 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from featureline.functions import features as fx

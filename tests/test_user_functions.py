@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from featureline.functions import features as fx
 from featureline.functions.udfs import batch_feature, row_feature, scalar_feature
 from featureline.plans.user_functions import blend, gated_gap
@@ -25,9 +23,8 @@ def test_adapters_equal_native_rules(spark):
         assert r["n13"] == r["b13"] == r["r13"]
 
 
-def test_flagship_plan_stays_native_but_user_features_use_arrow(spark, sf01):
+def test_user_features_run_as_arrow_batches(spark, sf01):
     from featureline.plans.user_functions import user_function_features
 
     plan = user_function_features(spark, sf01)._jdf.queryExecution().executedPlan().toString()
-    assert "ArrowEvalPython" in plan
-    assert F is not None
+    assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
