@@ -49,7 +49,7 @@ def scaler_fit_zscore(spark: SparkSession, folder: str) -> DataFrame:
 def scaler_apply_saved(spark: SparkSession, folder: str, cut: datetime = DEFAULT_CUT) -> DataFrame:
     """Fit on readings before ``cut``, save, reload and scale the readings from ``cut`` on."""
     wide = _wide(spark, folder)
-    cut_col = F.lit(cut).cast("timestamp_ntz")
+    cut_col = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
     path = fresh_dir(spark, "scaler_apply_saved")
     fit_and_save(spark, wide.filter(F.col(WIDE_TIME) < cut_col), WIDE_MEASURES, "unit_std", path)
     model = ScalerModel.load(spark, path)

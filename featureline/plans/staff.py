@@ -262,3 +262,12 @@ UNION ALL SELECT batch_id, line_no, 'id_reused' FROM g x WHERE EXISTS (
   SELECT 1 FROM g y WHERE y.employee_id = x.employee_id
   AND (y.at < x.at OR (y.at = x.at AND y.batch_id < x.batch_id)))
 """
+
+
+def use_database(spark: SparkSession, name: str) -> str:
+    """Create ``name`` if absent and make it the current database; returns the previous one
+    so a caller can restore it."""
+    previous = spark.catalog.currentDatabase()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    spark.catalog.setCurrentDatabase(name)
+    return previous

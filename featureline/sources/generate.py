@@ -17,7 +17,7 @@ def time_spine(spark: SparkSession, start: datetime, end: datetime, step_seconds
     """One zoneless timestamp per step from ``start`` to ``end``, both ends included."""
     step_us = int(round(step_seconds * 1_000_000))
     n = int((end - start).total_seconds() * 1_000_000) // step_us + 1
-    origin = F.lit(start).cast(T.TimestampNTZType())
+    origin = F.lit(start.isoformat(sep=" ")).cast(T.TimestampNTZType())
     offset = F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), (F.col("id") * F.lit(step_us)).cast("decimal(38,0)") / F.lit(1_000_000)
     )
