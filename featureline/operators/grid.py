@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featureline.workspace import materialize
+
 _DAY_US = 86_400_000_000
 
 
@@ -78,7 +80,7 @@ def site_steps(pairs: DataFrame, site: str, time_col: str) -> DataFrame:
 def reading_gaps(df: DataFrame, site: str, time_col: str, bucket_seconds: int = 3600) -> DataFrame:
     """Holes in each site's grid: consecutive instants more than 1.5 steps apart, with the
     number of grid instants lost, round(d / step) - 1 rounded half up."""
-    pairs = consecutive_instants(df, site, time_col, bucket_seconds)
+    pairs = materialize(consecutive_instants(df, site, time_col, bucket_seconds), "instant-pairs")
     steps = site_steps(pairs, site, time_col)
     gaps = pairs.filter(F.col("prev").isNotNull()).withColumn("d", micros_between(F.col(time_col), F.col("prev")))
     joined = gaps.join(steps, site)
@@ -96,7 +98,7 @@ def spine(df: DataFrame, site: str, time_col: str, bucket_seconds: int = 3600,
           max_per_chunk: int = 100_000) -> DataFrame:
     """Per site, every grid instant ``first + k * step`` from its first to its last instant
     (one instant for a single-instant site), generated in bounded chunks."""
-    pairs = consecutive_instants(df, site, time_col, bucket_seconds)
+    pairs = materialize(consecutive_instants(df, site, time_col, bucket_seconds), "instant-pairs")
     steps = site_steps(pairs, site, time_col)
     bounds = pairs.groupBy(site).agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"))
     sites = bounds.join(steps, site, "left").withColumn("step_us", F.coalesce("step_us", F.lit(1)))

@@ -9,6 +9,7 @@ from featureline.operators import cleaning
 from featureline.operators.joins import align_on_key as align
 from featureline.operators.joins import time_join as join_on_time
 from featureline.sources.files import read_table
+from featureline.workspace import materialize
 
 
 def paired_readings(wide: DataFrame, narrow: DataFrame) -> DataFrame:
@@ -31,8 +32,9 @@ def align_on_key(spark: SparkSession, folder: str) -> DataFrame:
     """
     wide, _ = cleaning.clean_readings(read_table(spark, folder, "wide_readings"), WIDE_TIME, WIDE_MEASURES)
     narrow, _ = cleaning.clean_readings(read_table(spark, folder, "narrow_readings"), NARROW_TIME, NARROW_MEASURES)
-    w = wide.select("site_id", WIDE_TIME, *WIDE_MEASURES)
-    n = narrow.select("site_id", NARROW_TIME, *NARROW_MEASURES)
+    # Each clean side is checked for repeated keys and then joined: write it once.
+    w = materialize(wide.select("site_id", WIDE_TIME, *WIDE_MEASURES), "aligned-wide")
+    n = materialize(narrow.select("site_id", NARROW_TIME, *NARROW_MEASURES), "aligned-narrow")
     return align(w, n, WIDE_TIME, NARROW_TIME, key="event_time")
 
 
