@@ -120,3 +120,26 @@ def spine(df: DataFrame, site: str, time_col: str, bucket_seconds: int = 3600,
         ),
     )
     return ks.select(site, plus_micros(F.col("first"), F.col("k") * F.col("step_us")).alias("event_time"))
+
+
+def gap_summary(df: DataFrame, site: str, time_col: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Per site with at least two distinct instants: its step, distinct instants, number of
+    gaps, readings lost in them, the longest gap and the share of grid instants present."""
+    pairs = materialize(consecutive_instants(df, site, time_col, bucket_seconds), "instant-pairs")
+    steps = site_steps(pairs, site, time_col)
+    d = micros_between(F.col(time_col), F.col("prev"))
+    ratio = d.cast("decimal(38,0)") / F.col("step_us").cast("decimal(38,0)")
+    gap = (d * 2 > F.col("step_us") * 3) & F.col("prev").isNotNull()
+    per_site = pairs.join(steps, site).groupBy(site, "step_us").agg(
+        F.count(F.lit(1)).alias("instants"),
+        F.count_if(gap).alias("gaps"),
+        F.coalesce(F.sum(F.when(gap, (F.round(ratio, 0) - 1).cast("long"))), F.lit(0)).cast("long").alias("missing"),
+        F.max(F.when(gap, d)).alias("__longest"),
+    )
+    return per_site.select(
+        site,
+        (F.col("step_us") / F.lit(1_000_000.0)).alias("step_seconds"),
+        "instants", "gaps", "missing",
+        (F.col("__longest") / F.lit(1_000_000.0)).alias("longest_gap_seconds"),
+        (F.col("instants") / (F.col("instants") + F.col("missing"))).alias("completeness"),
+    )

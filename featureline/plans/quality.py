@@ -147,6 +147,12 @@ def reading_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return grid.reading_gaps(_wide(spark, folder), "site_id", WIDE_TIME)
 
 
+def reading_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per site: grid step, instants, gaps, lost readings, longest gap and completeness of
+    its wide reading grid, for monitoring sites that drop readings."""
+    return grid.gap_summary(_wide(spark, folder), "site_id", WIDE_TIME)
+
+
 def spine_aligned_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's readings on its regular grid, one row per grid instant."""
     wide = _wide(spark, folder)
@@ -270,3 +276,15 @@ SELECT d.site_id, d.prev AS gap_start, d.event_time1 AS gap_end, s.step / 1e6 AS
        CAST(round(CAST(d.d AS DECIMAL(38, 6)) / s.step) - 1 AS BIGINT) AS missing
 FROM d JOIN s USING (site_id) WHERE d.d * 2 > s.step * 3
 """
+
+READING_GAP_SUMMARY_SQL = READING_GAPS_SQL.split("SELECT d.site_id")[0] + """
+SELECT k.site_id, s.step / 1e6 AS step_seconds, count(*) AS instants,
+       count(*) FILTER (WHERE d.d * 2 > s.step * 3) AS gaps,
+       coalesce(sum(CAST(round(CAST(d.d AS DECIMAL(38, 6)) / s.step) - 1 AS BIGINT))
+                FILTER (WHERE d.d * 2 > s.step * 3), 0)::BIGINT AS missing,
+       max(d.d) FILTER (WHERE d.d * 2 > s.step * 3) / 1e6 AS longest_gap_seconds,
+       count(*) / (count(*) + coalesce(sum(CAST(round(CAST(d.d AS DECIMAL(38, 6)) / s.step) - 1 AS BIGINT))
+                FILTER (WHERE d.d * 2 > s.step * 3), 0)) AS completeness
+FROM k JOIN s USING (site_id) LEFT JOIN d ON d.site_id = k.site_id AND d.event_time1 = k.event_time1
+GROUP BY k.site_id, s.step
+"""

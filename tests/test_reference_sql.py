@@ -30,6 +30,7 @@ CASES = [
     (quality.site_daily_moments, quality.SITE_DAILY_MOMENTS_SQL),
     (quality.wide_narrow_coverage, quality.WIDE_NARROW_COVERAGE_SQL),
     (quality.reading_gaps, quality.READING_GAPS_SQL),
+    (quality.reading_gap_summary, quality.READING_GAP_SUMMARY_SQL),
     (models.scaler_fit_unit_std, models.SCALER_FIT_UNIT_STD_SQL),
     (models.scaler_fit_zscore, models.SCALER_FIT_ZSCORE_SQL),
     (models.scaler_apply_saved, models.SCALER_APPLY_SAVED_SQL),
