@@ -5,7 +5,7 @@ import pytest
 
 from featureline.plans import staff
 from featureline.workspace import fresh_dir
-from tests.staff_reference import sequential_load
+from tests.sequential_staff_load import sequential_load
 
 
 def _load(spark, rows_df, **kw):
