@@ -21,11 +21,18 @@ from pyspark.sql import functions as F
 from featureline.columns import WIDE_MEASURES, WIDE_TIME
 from featureline.operators.cleaning import keep_one_per_key, latest_order
 from featureline.sources.files import read_table
-from featureline.workspace import fresh_dir
+from featureline.workspace import fresh_dir, materialize
 
 ARRIVAL_DATE = "arrival_date"
 
 
+def _has_data(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+
+
 def merge_arrivals(
     table_path: str, arrivals: DataFrame, time_col: str = WIDE_TIME, measures: list[str] = WIDE_MEASURES,
     site: str = "site_id", ingest: str = "ingest_time",
@@ -33,9 +40,18 @@ def merge_arrivals(
     """Merge arrivals (one day or many) into the keyed table at ``table_path``.
 
     Rows with a null time are not merged; measures are not validated. Each arrival date
-    replaces only its own partition of the arrival log.
+    touched replaces only its own partition of the arrival log, combined with what was
+    already stored for it, so a day may also arrive in several merge runs.
     """
+    spark = arrivals.sparkSession
     dated = arrivals.filter(F.col(time_col).isNotNull()).withColumn(ARRIVAL_DATE, F.to_date(ingest))
+    if _has_data(spark, table_path):
+        # Rows already stored for the same arrival dates (an earlier partial merge of a
+        # day) take part in the merge; they are copied aside first because a partition
+        # cannot be overwritten while it is being read.
+        touched = [r[0] for r in dated.select(ARRIVAL_DATE).distinct().collect()]  # one row per arrival date
+        stored = spark.read.parquet(table_path).filter(F.col(ARRIVAL_DATE).isin(touched))
+        dated = materialize(dated.unionByName(stored.select(*dated.columns)), "merge-input")
     reduced = keep_one_per_key(dated, [ARRIVAL_DATE, site, time_col], latest_order(measures, ingest))
     (
         reduced.repartitionByRange(ARRIVAL_DATE, site).write.mode("overwrite")

@@ -55,3 +55,18 @@ def test_entry_matches_sql(spark, sf01, entry, sql):
 )
 def test_odd_tables(spark, odd_dir, entry, sql):
     assert_matches_sql(entry(spark, odd_dir), sql, odd_dir)
+
+
+def test_keyed_merge_any_batching(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from featureline.sources.files import read_table
+    from featureline.workspace import fresh_dir
+
+    wide = read_table(spark, sf01, "wide_readings")
+    table = fresh_dir(spark, "merge-batching")
+    hour = F.hour("ingest_time")
+    keyed_merge.merge_arrivals(table, wide.filter(hour < 12))
+    keyed_merge.merge_arrivals(table, wide.filter(hour >= 12))
+    keyed_merge.merge_arrivals(table, wide.filter(hour < 6))
+    assert_matches_sql(keyed_merge.current_table(spark, table).select(*wide.columns), keyed_merge.LATEST_PER_KEY_SQL, sf01)
