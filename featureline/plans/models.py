@@ -243,3 +243,15 @@ INCREMENTAL_MOMENTS_SQL = (
         for c in WIDE_MEASURES
     )
 )
+
+SCALER_VECTOR_MODEL_SQL = (
+    "SELECT site_id, event_time1, ingest_time, CASE WHEN "
+    + " AND ".join(f"w.{c} IS NOT NULL" for c in WIDE_MEASURES)
+    + " THEN ["
+    + ", ".join(f"CASE WHEN coalesce(s.{c}, 0) = 0 THEN 0.0 ELSE w.{c} / s.{c} END" for c in WIDE_MEASURES)
+    + "] END AS scaled FROM wide_readings w CROSS JOIN (SELECT "
+    + ", ".join(f"stddev_samp({c}) AS {c}" for c in WIDE_MEASURES)
+    + " FROM wide_readings WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in WIDE_MEASURES)
+    + ") s"
+)

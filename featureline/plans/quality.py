@@ -177,6 +177,14 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 _ALL_WIDE = ", ".join(["site_id", WIDE_TIME, *WIDE_MEASURES, "ingest_time"])
 
 
+def _latest_sql(table: str, time_col: str, measures: list[str]) -> str:
+    order = ", ".join(f"{c} ASC NULLS FIRST" for c in measures)
+    return (
+        f"SELECT * EXCLUDE (rk) FROM (SELECT *, row_number() OVER (PARTITION BY site_id, {time_col} "
+        f"ORDER BY ingest_time DESC, {order}) AS rk FROM {table} WHERE {time_col} IS NOT NULL) WHERE rk = 1"
+    )
+
+
 def _quality_sql(table: str, measures: list[str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
@@ -288,3 +296,17 @@ SELECT k.site_id, s.step / 1e6 AS step_seconds, count(*) AS instants,
 FROM k JOIN s USING (site_id) LEFT JOIN d ON d.site_id = k.site_id AND d.event_time1 = k.event_time1
 GROUP BY k.site_id, s.step
 """
+
+SPINE_ALIGNED_READINGS_SQL = READING_GAPS_SQL.split("SELECT d.site_id")[0] + """,
+b AS (SELECT site_id, min(event_time1) AS first, max(event_time1) AS last FROM k GROUP BY site_id),
+g AS (SELECT b.site_id, b.first, coalesce(s.step, 1) AS step,
+             (epoch_us(b.last) - epoch_us(b.first)) // coalesce(s.step, 1) AS kmax
+      FROM b LEFT JOIN s USING (site_id)),
+spine AS (SELECT site_id, first + to_microseconds(i * step) AS event_time
+          FROM g, range(0, kmax + 1) AS r(i)),
+cur AS (""" + _latest_sql("wide_readings", WIDE_TIME, WIDE_MEASURES) + """)
+SELECT spine.site_id, spine.event_time, cur.site_id IS NOT NULL AS present, """ + ", ".join(
+    f"cur.{c}" for c in WIDE_MEASURES
+) + """
+FROM spine LEFT JOIN cur ON cur.site_id = spine.site_id AND cur.event_time1 = spine.event_time
+"""

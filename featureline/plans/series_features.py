@@ -15,6 +15,7 @@ shape the statistics. Nothing is filtered or semi-joined ahead of the fit.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -488,3 +489,36 @@ def _chunked_sql() -> str:
 
 
 SERIES_FEATURES_ZSCORE_CHUNKS_SQL = _chunked_sql()
+
+
+def _float_features_sql(features: dict) -> dict:
+    """Feature SQL over 32-bit scaled columns: products multiply the 32-bit values and are
+    rounded to 32 bits; the rules widen their inputs to double first."""
+    out = {}
+    for name, expr in features.items():
+        if " CASE " not in f" {expr} " and "*" in expr and "WHEN" not in expr:
+            out[name] = f"CAST(CAST({expr} AS FLOAT) AS DOUBLE)"
+        else:
+            out[name] = re.sub(r"\b(C\d+_scaled)\b", r"CAST(\1 AS DOUBLE)", expr)
+    return out
+
+
+def _float_join_sql() -> str:
+    def scored(table, measures, feats):
+        stats = ", ".join(f"stddev_samp({c}) AS s_{c}" for c in measures)
+        cols = ", ".join(f"CAST({_scaled_sql(c, f's_{c}')} AS FLOAT) AS {c}_scaled" for c in measures)
+        feat = ", ".join(f"{e} AS {n}" for n, e in _float_features_sql(feats).items())
+        return f"SELECT *, {feat} FROM (SELECT t.*, {cols} FROM {table} t CROSS JOIN (SELECT {stats} FROM {table}) s)"
+
+    w = scored("wide_readings", WIDE_MEASURES, WIDE_FEATURES_SQL)
+    n = scored("narrow_readings", NARROW_MEASURES, NARROW_FEATURES_SQL)
+    n_cols = NARROW_MEASURES + [NARROW_TIME] + scaled(NARROW_MEASURES) + NARROW_FEATURE_NAMES
+    w_cols = WIDE_MEASURES + [WIDE_TIME] + scaled(WIDE_MEASURES) + WIDE_FEATURE_NAMES
+    cols = ", ".join(["n.site_id"] + [f"n.{c}" for c in n_cols] + [f"w.{c}" for c in w_cols])
+    return (
+        f"SELECT {cols} FROM ({n}) n JOIN ({w}) w "
+        f"ON n.site_id = w.site_id AND n.event_time2 = w.event_time1 ORDER BY n.event_time2, n.site_id"
+    )
+
+
+SERIES_FEATURES_FLOAT32_SQL = _float_join_sql()

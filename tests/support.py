@@ -32,7 +32,11 @@ def _plain(v):
     if v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, (list, np.ndarray)):
-        return tuple(None if (x is None or (isinstance(x, float) and np.isnan(x))) else int(x) if isinstance(x, (int, np.integer)) else x for x in v)
+        return tuple(
+            None if (x is None or (isinstance(x, float) and np.isnan(x)))
+            else int(x) if isinstance(x, (int, np.integer)) else float(x) if isinstance(x, np.floating) else x
+            for x in v
+        )
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         return pd.Timestamp(v)
     return v
@@ -59,6 +63,16 @@ def _sort_key(pdf: pd.DataFrame) -> pd.DataFrame:
     return key
 
 
+def _same(p, q, rtol, atol) -> bool:
+    if p is None or q is None:
+        return p is None and q is None
+    if isinstance(p, tuple) and isinstance(q, tuple):
+        return len(p) == len(q) and all(_same(a, b, rtol, atol) for a, b in zip(p, q))
+    if isinstance(p, (float, np.floating)) or isinstance(q, (float, np.floating)):
+        return bool(np.isclose(float(p), float(q), rtol=rtol, atol=atol))
+    return p == q
+
+
 def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rtol=1e-9, atol=1e-9, check_order=False):
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     assert len(actual) == len(expected), (len(actual), len(expected))
@@ -76,7 +90,7 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, rtol=1e-9,
         else:
             xs = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in x]
             ys = [None if (v is None or (isinstance(v, float) and np.isnan(v)) or v is pd.NaT) else v for v in y]
-            bad = [(i, p, q) for i, (p, q) in enumerate(zip(xs, ys)) if not (p == q or (p is None and q is None))]
+            bad = [(i, p, q) for i, (p, q) in enumerate(zip(xs, ys)) if not _same(p, q, rtol, atol)]
             assert not bad, f"column {c}: first differences {bad[:5]}"
 
 

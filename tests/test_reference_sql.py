@@ -31,6 +31,9 @@ CASES = [
     (quality.wide_narrow_coverage, quality.WIDE_NARROW_COVERAGE_SQL),
     (quality.reading_gaps, quality.READING_GAPS_SQL),
     (quality.reading_gap_summary, quality.READING_GAP_SUMMARY_SQL),
+    (quality.spine_aligned_readings, quality.SPINE_ALIGNED_READINGS_SQL),
+    (models.scaler_vector_model, models.SCALER_VECTOR_MODEL_SQL),
+    (sf.series_features_float32, sf.SERIES_FEATURES_FLOAT32_SQL),
     (models.scaler_fit_unit_std, models.SCALER_FIT_UNIT_STD_SQL),
     (models.scaler_fit_zscore, models.SCALER_FIT_ZSCORE_SQL),
     (models.scaler_apply_saved, models.SCALER_APPLY_SAVED_SQL),
