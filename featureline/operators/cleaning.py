@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featureline.columns import INGEST, SITE, VALID_HIGH, VALID_LOW
@@ -31,25 +31,48 @@ def split_valid(df: DataFrame, time_col: str, measures: list[str]) -> tuple[Data
     return tagged.filter(F.col("reason").isNull()).drop("reason"), tagged.filter(F.col("reason").isNotNull())
 
 
-def latest_order(measures: list[str], ingest: str = INGEST) -> list[Column]:
-    """Preference among versions of one key: latest arrival, then smallest measures (nulls first)."""
-    return [F.col(ingest).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in measures]
+def latest_rank(measures: list[str], ingest: str = INGEST) -> Column:
+    """Rank where larger is preferred: latest arrival, then smallest measures, nulls first.
+
+    Each measure contributes (is null, bitwise_not(value)): a null ranks above any value
+    and a smaller value above a larger one, with no overflow at the extremes.
+    """
+    parts = [F.col(ingest).alias("r0")]
+    for i, c in enumerate(measures, start=1):
+        parts += [F.col(c).isNull().alias(f"n{i}"), F.bitwise_not(F.col(c)).alias(f"v{i}")]
+    return F.struct(*parts)
 
 
-def first_order(measures: list[str], ingest: str = INGEST) -> list[Column]:
-    """Preference for the first arrival: earliest ingest, then smallest measures (nulls first)."""
-    return [F.col(ingest).asc_nulls_last()] + [F.col(c).asc_nulls_first() for c in measures]
+def first_rank(measures: list[str], ingest: str = INGEST) -> Column:
+    """Rank where smaller is preferred: earliest arrival, then smallest measures, nulls first
+    (Spark's natural struct order)."""
+    return F.struct(F.col(ingest).alias("r0"), *[F.col(c).alias(f"v{i}") for i, c in enumerate(measures, start=1)])
 
 
-def keep_one_per_key(df: DataFrame, keys: list[str], preference: list[Column]) -> DataFrame:
-    """One row per key: the first under ``preference``.
+def keep_one_per_key(df: DataFrame, keys: list[str], rank: Column, largest: bool = True) -> DataFrame:
+    """One row per key: the row with the largest (or smallest) ``rank``.
 
-    The key (site and instant) is fine grained, so the hash shuffle under the window
-    spreads evenly even when one site is hot; Spark pushes the rank-1 limit below the
-    shuffle-side sort (window group limit).
+    A hash aggregate with ``max_by``/``min_by``, so candidates are reduced map-side before
+    the shuffle: a key repeated millions of times costs one partial row per task, never a
+    sort of all its copies in one task. Rows tied on the rank are identical on every
+    column the rank covers.
     """
-    w = Window.partitionBy(*keys).orderBy(*preference)
-    return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
+    others = [c for c in df.columns if c not in keys]
+    pick = F.max_by if largest else F.min_by
+    chosen = df.groupBy(*keys).agg(pick(F.struct(*[F.col(c) for c in others]), rank).alias("__row"))
+    return chosen.select(*[F.col(k) for k in keys], *[F.col(f"__row.{c}").alias(c) for c in others]).select(
+        *df.columns
+    )
+
+
+def keep_latest(df: DataFrame, keys: list[str], measures: list[str], ingest: str = INGEST) -> DataFrame:
+    """The current version per key: latest arrival, ties to the smallest measures (nulls first)."""
+    return keep_one_per_key(df, keys, latest_rank(measures, ingest), largest=True)
+
+
+def keep_first(df: DataFrame, keys: list[str], measures: list[str], ingest: str = INGEST) -> DataFrame:
+    """The first arrival per key, ties to the smallest measures (nulls first)."""
+    return keep_one_per_key(df, keys, first_rank(measures, ingest), largest=False)
 
 
 def clean_readings(
@@ -58,7 +81,7 @@ def clean_readings(
     """(clean table, quarantine): valid rows reduced to the latest version per site and
     instant; rows with no time or a glitch measure quarantined with their reason."""
     valid, bad = split_valid(df, time_col, measures)
-    return keep_one_per_key(valid, [site, time_col], latest_order(measures)), bad
+    return keep_latest(valid, [site, time_col], measures), bad
 
 
 def exact_dedup(df: DataFrame) -> DataFrame:

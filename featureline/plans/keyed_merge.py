@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.columns import WIDE_MEASURES, WIDE_TIME
-from featureline.operators.cleaning import keep_one_per_key, latest_order
+from featureline.operators.cleaning import keep_latest
 from featureline.sources.files import read_table
 from featureline.workspace import fresh_dir, materialize
 
@@ -52,7 +52,7 @@ def merge_arrivals(
         touched = [r[0] for r in dated.select(ARRIVAL_DATE).distinct().collect()]  # one row per arrival date
         stored = spark.read.parquet(table_path).filter(F.col(ARRIVAL_DATE).isin(touched))
         dated = materialize(dated.unionByName(stored.select(*dated.columns)), "merge-input")
-    reduced = keep_one_per_key(dated, [ARRIVAL_DATE, site, time_col], latest_order(measures, ingest))
+    reduced = keep_latest(dated, [ARRIVAL_DATE, site, time_col], measures, ingest)
     (
         reduced.repartitionByRange(ARRIVAL_DATE, site).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -67,7 +67,7 @@ def current_table(
 ) -> DataFrame:
     """The keyed table as of now: one row per (site, instant), the preferred version."""
     log = spark.read.parquet(table_path)
-    return keep_one_per_key(log, [site, time_col], latest_order(measures, ingest)).drop(ARRIVAL_DATE)
+    return keep_latest(log.drop(ARRIVAL_DATE), [site, time_col], measures, ingest)
 
 
 def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -156,9 +156,7 @@ def reading_gap_summary(spark: SparkSession, folder: str) -> DataFrame:
 def spine_aligned_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Each site's readings on its regular grid, one row per grid instant."""
     wide = _wide(spark, folder)
-    current = cleaning.keep_one_per_key(
-        wide.filter(F.col(WIDE_TIME).isNotNull()), ["site_id", WIDE_TIME], cleaning.latest_order(WIDE_MEASURES)
-    )
+    current = cleaning.keep_latest(wide.filter(F.col(WIDE_TIME).isNotNull()), ["site_id", WIDE_TIME], WIDE_MEASURES)
     instants = grid.spine(wide, "site_id", WIDE_TIME)
     readings = current.select("site_id", F.col(WIDE_TIME).alias("event_time"), *WIDE_MEASURES,
                               F.lit(True).alias("present"))

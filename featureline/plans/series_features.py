@@ -241,9 +241,9 @@ def series_features_float32(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_instant(df: DataFrame, time_col: str, measures: list[str]) -> DataFrame:
     """One row per site and non-null time: the latest arrival, ties to the smallest measures."""
-    from featureline.operators.cleaning import keep_one_per_key, latest_order
+    from featureline.operators.cleaning import keep_latest
 
-    return keep_one_per_key(df.filter(F.col(time_col).isNotNull()), [SITE, time_col], latest_order(measures))
+    return keep_latest(df.filter(F.col(time_col).isNotNull()), [SITE, time_col], measures)
 
 
 def series_features_zscore_chunks(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,9 +45,7 @@ def test_spine_rows_follow_each_site_grid(spark, sf01):
         expected = int(span // steps[r["site_id"]]) + 1 if r["site_id"] in steps else 1
         assert counts[r["site_id"]] == expected
     present = spine.filter("present")
-    clean = cleaning.keep_one_per_key(
-        wide.filter(F.col("event_time1").isNotNull()), ["site_id", "event_time1"], cleaning.latest_order(WIDE_MEASURES)
-    )
+    clean = cleaning.keep_latest(wide.filter(F.col("event_time1").isNotNull()), ["site_id", "event_time1"], WIDE_MEASURES)
     cols = ["site_id", "event_time", *WIDE_MEASURES]
     extra = present.select(*cols).exceptAll(clean.withColumnRenamed("event_time1", "event_time").select(*cols))
     assert extra.count() == 0
@@ -81,3 +79,18 @@ def test_running_moments_equal_daily_steps(spark, sf01, tmp_path):
     assert n == exact[0]
     assert abs(final["C1"]["mean"] - exact[1]) < 1e-6
     assert abs(math.sqrt(final["C1"]["m2"] / (n - 1)) - exact[2]) < 1e-6
+
+
+def test_latest_per_key_prefers_late_then_small_then_null(spark):
+    from featureline.operators.cleaning import keep_first, keep_latest
+
+    t1, t2 = "2025-01-01 00:00:00", "2025-01-01 00:00:05"
+    # Made-up versions of one key: a later arrival, then ties broken on measures.
+    rows = [(1, t1, 5, 1), (1, t2, 9, 9), (1, t2, 3, None), (1, t2, 3, 2), (1, t2, None, 7), (2, t1, -9223372036854775808, 0)]
+    df = spark.createDataFrame(rows, "k long, ingest string, a long, b long").withColumn(
+        "ingest_time", F.col("ingest").cast("timestamp_ntz")
+    ).drop("ingest")
+    latest = {r["k"]: (r["a"], r["b"]) for r in keep_latest(df, ["k"], ["a", "b"]).collect()}
+    assert latest == {1: (None, 7), 2: (-9223372036854775808, 0)}
+    first = {r["k"]: (r["a"], r["b"]) for r in keep_first(df, ["k"], ["a", "b"]).collect()}
+    assert first[1] == (5, 1)
