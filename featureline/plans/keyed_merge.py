@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from featureline.columns import WIDE_MEASURES, WIDE_TIME
 from featureline.operators.cleaning import keep_latest
 from featureline.sources.files import read_table
-from featureline.workspace import fresh_dir, materialize
+from featureline.workspace import Scratch, fresh_dir
 
 ARRIVAL_DATE = "arrival_date"
 
@@ -45,20 +45,21 @@ def merge_arrivals(
     """
     spark = arrivals.sparkSession
     dated = arrivals.filter(F.col(time_col).isNotNull()).withColumn(ARRIVAL_DATE, F.to_date(ingest))
-    if _has_data(spark, table_path):
-        # Rows already stored for the same arrival dates (an earlier partial merge of a
-        # day) take part in the merge; they are copied aside first because a partition
-        # cannot be overwritten while it is being read.
-        touched = [r[0] for r in dated.select(ARRIVAL_DATE).distinct().collect()]  # one row per arrival date
-        stored = spark.read.parquet(table_path).filter(F.col(ARRIVAL_DATE).isin(touched))
-        dated = materialize(dated.unionByName(stored.select(*dated.columns)), "merge-input")
-    reduced = keep_latest(dated, [ARRIVAL_DATE, site, time_col], measures, ingest)
-    (
-        reduced.repartitionByRange(ARRIVAL_DATE, site).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(ARRIVAL_DATE)
-        .parquet(table_path)
-    )
+    with Scratch(spark, "keyed-merge") as scratch:
+        if _has_data(spark, table_path):
+            # Rows already stored for the same arrival dates (an earlier partial merge of a
+            # day) take part in the merge; they are copied aside first because a partition
+            # cannot be overwritten while it is being read.
+            touched = [r[0] for r in dated.select(ARRIVAL_DATE).distinct().collect()]  # one row per arrival date
+            stored = spark.read.parquet(table_path).filter(F.col(ARRIVAL_DATE).isin(touched))
+            dated = scratch.materialize(dated.unionByName(stored.select(*dated.columns)), "merge-input")
+        reduced = keep_latest(dated, [ARRIVAL_DATE, site, time_col], measures, ingest)
+        (
+            reduced.repartitionByRange(ARRIVAL_DATE, site).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(ARRIVAL_DATE)
+            .parquet(table_path)
+        )
 
 
 def current_table(

@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 
 from featureline.operators.ordering import with_positions
 from featureline.sources.files import read_table
-from featureline.workspace import fresh_dir, materialize
+from featureline.workspace import Scratch, fresh_dir
 
 MAX_LENGTH = 255
 ORDER = ["submitted_at", "batch_id", "line_no"]
@@ -93,7 +93,7 @@ def _certain_refusals(lines: DataFrame, table: DataFrame) -> DataFrame:
     return refusals.groupBy("batch_id").agg(F.min("reason").alias("reason"))
 
 
-def assign_ids(lines: DataFrame, start_max: int, partitions: int | None = None) -> DataFrame:
+def assign_ids(lines: DataFrame, start_max: int, scratch: Scratch, partitions: int | None = None) -> DataFrame:
     """Ids for every line of the candidate lines, as if all their batches were accepted.
 
     One range-partitioned scan in load order: within each partition, an Arrow-batched
@@ -125,7 +125,7 @@ def assign_ids(lines: DataFrame, start_max: int, partitions: int | None = None)
             seen_missing += int(missing.sum())
             yield pdf.assign(__k_local=k_local.astype("int64"), __v_local=v_local, __rm_local=rm)
 
-    scanned = materialize(ranged.mapInPandas(scan, schema), "staff-scan")
+    scanned = scratch.materialize(ranged.mapInPandas(scan, schema), "scan")
     parts = scanned.groupBy("__pid").agg(
         F.sum(F.col("employee_id").isNull().cast("long")).alias("__missing"), F.max("__v_local").alias("__vmax")
     ).collect()  # one row per range partition
@@ -158,14 +158,17 @@ def _first_conflicts(assigned: DataFrame) -> DataFrame:
     )
 
 
-def decide(spark: SparkSession, lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted lines with ``id``, refused batches with ``reason``)."""
+def decide(
+    spark: SparkSession, lines: DataFrame, table: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """(accepted lines with ``id``, refused batches with ``reason``); intermediate tables
+    go to ``scratch``."""
     start_max = table.agg(F.max(F.when(F.col("employee_id") > 0, F.col("employee_id")))).first()[0] or 0
-    refused = materialize(_certain_refusals(lines, table), "staff-refused")
+    refused = scratch.materialize(_certain_refusals(lines, table), "refused")
     while True:
         candidates = lines.join(refused.select("batch_id"), "batch_id", "left_anti")
-        assigned = assign_ids(candidates, start_max)
-        conflicts = materialize(_first_conflicts(assigned), "staff-conflicts")
+        assigned = assign_ids(candidates, start_max, scratch)
+        conflicts = scratch.materialize(_first_conflicts(assigned), "conflicts")
         first = conflicts.orderBy("submitted_at", "batch_id").select("submitted_at", "batch_id").first()
         if first is None:
             return assigned, refused
@@ -176,8 +179,8 @@ def decide(spark: SparkSession, lines: DataFrame, table: DataFrame) -> tuple[Dat
             F.when(F.col("batch_id") == F.col("earlier_batch"), F.lit("id_repeated")).otherwise(F.lit("id_taken"))
             .alias("reason"),
         )
-        refused = materialize(
-            refused.unionByName(certain).groupBy("batch_id").agg(F.min("reason").alias("reason")), "staff-refused"
+        refused = scratch.materialize(
+            refused.unionByName(certain).groupBy("batch_id").agg(F.min("reason").alias("reason")), "refused"
         )
 
 
@@ -188,16 +191,17 @@ def load_batches(
     create_tables(spark, database, location)
     table = spark.table(f"`{database}`.employee")
     log = spark.table(f"`{database}`.employee_load_log")
-    lines = materialize(pending_lines(batches, table, log, max_batches), "staff-pending")
-    if lines.isEmpty():
-        return
-    accepted, refused = decide(spark, lines, table)
-    rows = accepted.select(F.col("id").cast("int").alias("employee_id"), "name", "city", "batch_id",
-                           F.col("line_no").cast("int").alias("line_no"))
-    rows.write.insertInto(f"`{database}`.employee")
-    refused.select("batch_id", F.lit("refused").alias("status"), "reason").write.insertInto(
-        f"`{database}`.employee_load_log"
-    )
+    with Scratch(spark, "staff-load") as scratch:
+        lines = scratch.materialize(pending_lines(batches, table, log, max_batches), "pending")
+        if lines.isEmpty():
+            return
+        accepted, refused = decide(spark, lines, table, scratch)
+        rows = accepted.select(F.col("id").cast("int").alias("employee_id"), "name", "city", "batch_id",
+                               F.col("line_no").cast("int").alias("line_no"))
+        rows.write.insertInto(f"`{database}`.employee")
+        refused.select("batch_id", F.lit("refused").alias("status"), "reason").write.insertInto(
+            f"`{database}`.employee_load_log"
+        )
 
 
 def staff_table(spark: SparkSession, database: str) -> DataFrame:

@@ -45,3 +45,34 @@ def materialize(df, name: str):
     path = fresh_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """A private folder for one job's intermediate tables, removed when the job ends.
+
+    Use as a context manager around work whose results no longer need the intermediates
+    (for example once the final output is written). Only the folder this object created
+    in this run is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = fresh_dir(spark, f"scratch-{name}")
+        self._count = 0
+
+    def materialize(self, df, name: str):
+        """Like ``materialize``, inside this scratch folder."""
+        self._count += 1
+        path = f"{self.root}/{self._count:04d}-{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            fs.delete(path, True)
