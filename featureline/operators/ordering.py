@@ -55,7 +55,11 @@ def with_positions(
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MONO, F.monotonically_increasing_id())
     )
-    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__rows"))
+    # Touching every column keeps this branch's shuffle identical to the main branch's,
+    # so Spark reuses one range exchange instead of shuffling the table twice.
+    counts = ranged.groupBy(_PID).agg(
+        F.count(F.lit(1)).alias("__rows"), F.max(F.xxhash64(*[F.col(c) for c in df.columns])).alias("__same")
+    )
     running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
         _PID,
