@@ -73,3 +73,13 @@ def test_keyed_merge_any_batching(spark, sf01):
     keyed_merge.merge_arrivals(table, wide.filter(hour >= 12))
     keyed_merge.merge_arrivals(table, wide.filter(hour < 6))
     assert_matches_sql(keyed_merge.current_table(spark, table).select(*wide.columns), keyed_merge.LATEST_PER_KEY_SQL, sf01)
+
+
+def test_align_on_raw_tables_fails(spark, sf01):
+    from featureline.operators.joins import DuplicateKeyError, align_on_key
+    from featureline.sources.files import read_table
+
+    wide = read_table(spark, sf01, "wide_readings").drop("ingest_time")
+    narrow = read_table(spark, sf01, "narrow_readings").drop("ingest_time")
+    with pytest.raises(DuplicateKeyError):
+        align_on_key(wide, narrow, "event_time1", "event_time2").collect()
