@@ -46,10 +46,21 @@ def on_time(df: DataFrame, time_col: str, ingest: str = "ingest_time") -> DataFr
     return kept.withColumn(EVENT, ntz_to_utc_instant(F.col(time_col))).withWatermark(EVENT, LATENESS)
 
 
-def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(df_writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query. ``state_partitions`` sets the number of state-store partitions of a
+    stateful query (Spark takes the shuffle-partition setting at first start and keeps
+    it in the checkpoint); size it to the cores that run the stream."""
     w = df_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
-    return w.start()
+    if state_partitions is None:
+        return w.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return w.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def quarantine_stream(stream: DataFrame, time_col: str, measures: list[str], out: str, checkpoint: str,
@@ -67,7 +78,8 @@ def quarantine_stream(stream: DataFrame, time_col: str, measures: list[str], out
 
 
 def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str], out: str, checkpoint: str,
-                         available_now: bool = True, site: str = "site_id") -> StreamingQuery:
+                         available_now: bool = True, site: str = "site_id",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """One row per (site, instant): the first arrival (smallest ingest time, ties to the
     smallest measures, nulls first), late rows dropped.
 
@@ -86,7 +98,8 @@ def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str],
     def process(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, out, batch_id)
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now,
+                  state_partitions)
 
 
 def first_arrivals(spark: SparkSession, out: str, time_col: str, measures: list[str], site: str = "site_id") -> DataFrame:
@@ -110,7 +123,7 @@ def paired_stream(narrow: DataFrame, wide: DataFrame, site: str = "site_id") ->
 
 
 def time_join_stream(narrow: DataFrame, wide: DataFrame, out: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Pairs of the time join, appended to a Parquet table (exactly-once file sink)."""
     pairs = paired_stream(narrow, wide).select(
         F.col("n.site_id").alias("site_id"), F.col(f"n.{NARROW_TIME}"), *[F.col(f"n.{c}") for c in NARROW_MEASURES],
@@ -118,11 +131,12 @@ def time_join_stream(narrow: DataFrame, wide: DataFrame, out: str, checkpoint: s
         *[F.col(f"w.{c}") for c in WIDE_MEASURES], F.col("w.ingest_time").alias("wide_ingest_time"),
     )
     return _start(pairs.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint,
-                  available_now)
+                  available_now, state_partitions)
 
 
 def scoring_stream(narrow: DataFrame, wide: DataFrame, narrow_model: ScalerModel, wide_model: ScalerModel,
-                   out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                   out: str, checkpoint: str, available_now: bool = True,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Readings scaled with frozen models, given their six features and paired; the feature
     table columns appended to a Parquet table. The models are never refitted."""
     w = scored_series(wide, WIDE_MEASURES, WIDE_FEATURES, wide_model)
@@ -133,4 +147,4 @@ def scoring_stream(narrow: DataFrame, wide: DataFrame, narrow_model: ScalerModel
         F.col("n.site_id").alias("site_id"), *[F.col(f"n.{c}") for c in n_cols], *[F.col(f"w.{c}") for c in w_cols]
     )
     return _start(pairs.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint,
-                  available_now)
+                  available_now, state_partitions)
