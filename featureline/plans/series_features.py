@@ -20,12 +20,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from featureline.columns import NARROW_MEASURES, NARROW_TIME, SITE, WIDE_MEASURES, WIDE_TIME, scaled
-from featureline.functions.features import NARROW_FEATURES, WIDE_FEATURES, feature_columns
+from featureline.functions.features import NARROW_FEATURES, WIDE_FEATURES, branch_columns, feature_columns
+from featureline.operators.cleaning import keep_latest
 from featureline.operators.joins import align_on_key, time_join
 from featureline.operators.ordering import with_chunks
 from featureline.operators.scaling import ScalerModel
+from featureline.sinks.files import write_chunks, write_csv, write_parquet
+from featureline.sources.files import read_csv, read_parquet, read_table
+from featureline.sources.schemas import NARROW_SCHEMA, WIDE_SCHEMA
+from featureline.workspace import fresh_dir, materialize, table_path
 
 WIDE_FEATURE_NAMES = list(WIDE_FEATURES)
 NARROW_FEATURE_NAMES = list(NARROW_FEATURES)
@@ -108,10 +114,6 @@ def zscore_chunked_features(
     return numbered.select("chunk", SITE, "event_time", *rest, "position")
 
 
-
-OUTPUT_ORDER = [NARROW_TIME, SITE]
-
-
 def run_feature_job(
     spark: SparkSession,
     wide_path: str,
@@ -129,10 +131,6 @@ def run_feature_job(
     store credentials come from the connector's own provider chain (environment, instance
     profile), never from arguments.
     """
-    from featureline.sinks.files import write_csv, write_parquet
-    from featureline.sources.files import read_csv, read_parquet
-    from featureline.sources.schemas import NARROW_SCHEMA, WIDE_SCHEMA
-
     if fmt == "csv":
         wide, narrow = read_csv(spark, wide_path, WIDE_SCHEMA), read_csv(spark, narrow_path, NARROW_SCHEMA)
     else:
@@ -146,8 +144,6 @@ def run_feature_job(
 
 def feature_table_schema(dtype: str = "double"):
     """Declared schema of the feature table, used to read CSV output back."""
-    from pyspark.sql import types as T
-
     scaled_type = T.FloatType() if dtype == "float" else T.DoubleType()
 
     def block(measures, time_col, features):
@@ -170,7 +166,6 @@ def feature_table_schema(dtype: str = "double"):
 
 
 def _inputs(spark: SparkSession, folder: str):
-    from featureline.sources.files import read_table
 
     return read_table(spark, folder, "wide_readings"), read_table(spark, folder, "narrow_readings")
 
@@ -181,8 +176,6 @@ def _ordered(df: DataFrame) -> DataFrame:
 
 def series_features_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The feature job, Parquet in and out; returns the written table read back, in order."""
-    from featureline.workspace import fresh_dir, table_path
-
     out = fresh_dir(spark, "series_features_parquet")
     run_feature_job(spark, table_path(folder, "wide_readings"), table_path(folder, "narrow_readings"), out)
     return _ordered(spark.read.parquet(out))
@@ -191,10 +184,6 @@ def series_features_parquet(spark: SparkSession, folder: str) -> DataFrame:
 def series_features_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The feature job with CSV in and out: both inputs exported as CSV with a header,
     read back with declared schemas, and the output written and re-read as CSV."""
-    from featureline.sinks.files import write_csv
-    from featureline.sources.files import read_csv
-    from featureline.workspace import fresh_dir
-
     run = fresh_dir(spark, "series_features_csv")
     wide, narrow = _inputs(spark, folder)
     write_csv(wide, f"{run}/wide")
@@ -205,9 +194,6 @@ def series_features_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_features_gzip(spark: SparkSession, folder: str) -> DataFrame:
     """The feature job on gzip-compressed Parquet copies of the inputs, writing gzip Parquet."""
-    from featureline.sinks.files import write_parquet
-    from featureline.workspace import fresh_dir
-
     run = fresh_dir(spark, "series_features_gzip")
     wide, narrow = _inputs(spark, folder)
     write_parquet(wide, f"{run}/wide", "gzip")
@@ -224,8 +210,6 @@ def as_uri(path: str) -> str:
 def series_features_object_store(spark: SparkSession, folder: str) -> DataFrame:
     """The feature job addressed purely by URIs (``s3a://bucket/prefix`` on a cluster; the
     ``file://`` scheme here), reading and writing through the Hadoop file system layer."""
-    from featureline.workspace import fresh_dir, table_path
-
     out = as_uri(fresh_dir(spark, "series_features_object_store"))
     run_feature_job(
         spark, as_uri(table_path(folder, "wide_readings")), as_uri(table_path(folder, "narrow_readings")), out
@@ -241,20 +225,12 @@ def series_features_float32(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_per_instant(df: DataFrame, time_col: str, measures: list[str]) -> DataFrame:
     """One row per site and non-null time: the latest arrival, ties to the smallest measures."""
-    from featureline.operators.cleaning import keep_latest
-
     return keep_latest(df.filter(F.col(time_col).isNotNull()), [SITE, time_col], measures)
 
 
 def series_features_zscore_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Centred variant: inputs reduced to their latest row per key, z-score scaling, one
     key column, and rows cut into at most 16 numbered CSV chunks in time order."""
-    from featureline.sinks.files import write_chunks
-    from featureline.sources.files import read_csv
-    from featureline.workspace import fresh_dir
-
-    from featureline.workspace import materialize
-
     wide, narrow = _inputs(spark, folder)
     # Each reduced table feeds its fit and the output: write it once instead of
     # recomputing the per-key reduction for each.
@@ -271,8 +247,6 @@ def series_features_zscore_chunks(spark: SparkSession, folder: str) -> DataFrame
 
 def chunked_table_schema():
     """Schema of a chunk file: every column but the chunk number, which names the folder."""
-    from pyspark.sql import types as T
-
     def block(measures, features):
         return (
             [T.StructField(c, T.LongType()) for c in measures]
@@ -327,8 +301,6 @@ def branch_counts(features: DataFrame, specs: dict) -> DataFrame:
     The branch numbers of all features are computed in one projection and unpivoted, then
     counted in one aggregation with partial aggregation on every task.
     """
-    from featureline.functions.features import branch_columns
-
     branches = branch_columns(specs)
     names = list(branches)
     tagged = features.select(*[branches[n].alias(n) for n in names])
