@@ -2,7 +2,7 @@
 
 import pytest
 
-from featureline.plans import conversion, keyed_merge, landing, models, pairing, quality, row_order, staff
+from featureline.plans import conversion, drift, keyed_merge, landing, models, pairing, quality, row_order, staff
 from featureline.plans import series_features as sf
 from featureline.plans import user_functions
 from tests.support import assert_matches_sql
@@ -31,6 +31,7 @@ CASES = [
     (quality.wide_narrow_coverage, quality.WIDE_NARROW_COVERAGE_SQL),
     (quality.reading_gaps, quality.READING_GAPS_SQL),
     (quality.reading_gap_summary, quality.READING_GAP_SUMMARY_SQL),
+    (drift.site_feature_drift, drift.SITE_FEATURE_DRIFT_SQL),
     (quality.spine_aligned_readings, quality.SPINE_ALIGNED_READINGS_SQL),
     (models.scaler_vector_model, models.SCALER_VECTOR_MODEL_SQL),
     (sf.series_features_float32, sf.SERIES_FEATURES_FLOAT32_SQL),
