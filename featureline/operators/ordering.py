@@ -11,8 +11,9 @@ task. Here positions are computed in a distributed way instead:
 3. a tiny aggregate gives the row count of each partition; its running sum is the offset
    of the partition, joined back by broadcast (one row per partition, a bounded size).
 
-Range bounds are drawn by a seeded sample of the same input, so both branches see the
-same partitioning and recomputation after a lost executor gives the same numbers.
+The numbered rows are written once to the shared working folder and both the counts and
+the positions are read from that copy, so they always agree, and a lost executor never
+forces a renumbering.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from featureline.workspace import materialize
+
 _PID = "__pos_partition"
 _MONO = "__pos_mono"
 
@@ -50,17 +53,17 @@ def with_positions(
     """
     order = _order_columns(order_by)
     n = _partitions(df, partitions)
-    ranged = (
+    # The numbered rows are written once: counts and positions must come from the very
+    # same partitioning, which two evaluations of a range exchange do not guarantee
+    # inside larger plans.
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MONO, F.monotonically_increasing_id())
-    )
-    # Touching every column keeps this branch's shuffle identical to the main branch's,
-    # so Spark reuses one range exchange instead of shuffling the table twice.
-    counts = ranged.groupBy(_PID).agg(
-        F.count(F.lit(1)).alias("__rows"), F.max(F.xxhash64(*[F.col(c) for c in df.columns])).alias("__same")
+        .withColumn(_MONO, F.monotonically_increasing_id()),
+        "positions",
     )
+    counts = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__rows"))
     running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select(
         _PID,
@@ -139,8 +142,8 @@ def running_max(df: DataFrame, order_by: list, value: str, name: str, partitions
                 carry = float(local.dropna().iloc[-1])
             yield pdf.assign(__local=local.astype("float64"))
 
-    scanned = ranged.mapInPandas(scan, schema)
-    part = ranged.groupBy(_PID).agg(F.max(value).cast("double").alias("__part_max"))
+    scanned = materialize(ranged.mapInPandas(scan, schema), "running-max")
+    part = scanned.groupBy(_PID).agg(F.max(value).cast("double").alias("__part_max"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carries = part.select(_PID, F.max("__part_max").over(before).alias("__carry"))
     out = scanned.join(F.broadcast(carries), _PID).withColumn(name, F.greatest("__local", "__carry"))

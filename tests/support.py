@@ -33,7 +33,7 @@ def _plain(v):
         return None
     if isinstance(v, (list, np.ndarray)):
         return tuple(
-            None if (x is None or (isinstance(x, float) and np.isnan(x)))
+            None if (x is None or x is np.ma.masked or (isinstance(x, float) and np.isnan(x)))
             else int(x) if isinstance(x, (int, np.integer)) else float(x) if isinstance(x, np.floating) else x
             for x in v
         )
