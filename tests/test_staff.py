@@ -15,7 +15,7 @@ def _load(spark, rows_df, **kw):
     return db, run
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_load_equals_sequential_fold(spark, data_root, scale):
     import os
 
