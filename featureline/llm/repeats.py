@@ -6,7 +6,7 @@ fragments, one per anchor, and only fragments with a common anchor can share a l
 
 1. Fragments are described by hashes. An anchor that occurs once ends there. Equal fragments
    are folded into one with a count, so copies of documents and common passages travel as
-   numbers, not as text.
+   numbers, not as text; where an anchor has no other fragments, they repeat as a whole.
 2. The text of the remaining different fragments is gathered by anchor, and a
    Burrows-Wheeler index over each bounded batch finds which strings repeat (see ``bwt``);
    a folded fragment counts as often as it occurs.
@@ -140,22 +140,27 @@ def remove_repeats(docs: DataFrame, minimum: int = 200, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(F.col(id_col), text).alias("text_key"))
     pieces = materialize(describe(rows, minimum), "fragments")
 
-    folded = pieces.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "start", "starts")).alias("of"))
-    anchors = folded.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.sum("copies").alias("total")).where("total > 1")
-    common = materialize(folded.join(anchors.select("anchor", "kinds"), "anchor"), "common-fragments")
+    anchors = pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("total"), F.min("content").alias("low"), F.max("content").alias("high"))
+    repeated = anchors.where("total > 1").select("anchor", (F.col("low") < F.col("high")).alias("varied"))
+    common = materialize(pieces.join(repeated, "anchor"), "common-fragments")
 
-    varied = block_pairs(common.where("kinds > 1"), "anchor", F.col("content"), BLOCK)
+    folded = common.where("varied").groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("text_key", "start", "starts")).alias("of")
+    )
+    varied = block_pairs(materialize(folded, "varied-fragments"), "anchor", F.col("content"), BLOCK)
     wanted = varied.groupBy("of.text_key").agg(F.collect_list(F.struct("pair", "anchor", "content", "copies", "of")).alias("wanted"))
     content = F.encode("text", "UTF-8")
     gathered = rows.join(wanted, "text_key").select(content.alias("raw"), F.explode("wanted").alias("w")).select(
         "w.pair", "w.anchor", "w.content", "w.copies", F.substring("raw", F.col("w.of.start") + 1, F.col("w.of.starts") + minimum - 1).alias("bytes")
     )
-    strings = index_fragments(gathered, minimum)
-    whole = common.where("kinds = 1").select("anchor", "content", F.lit(0).alias("first"), (F.col("of.starts") - 1).alias("last"))
-    runs = whole.unionByName(strings).groupBy("anchor", "content").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    spans = pieces.join(runs, ["anchor", "content"]).select(
-        "text_key", F.transform("runs", lambda r: F.struct((F.col("start") + r["first"]).alias("start"), (F.col("start") + r["last"] + minimum).alias("end"))).alias("spans")
-    ).groupBy("text_key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    runs = index_fragments(gathered, minimum).distinct().withColumnRenamed("content", "of")
+    found = common.where("varied").join(runs.withColumnRenamed("anchor", "at"), (F.col("anchor") == F.col("at")) & (F.col("content") == F.col("of")))
+    # Where all fragments of an anchor are equal, every string in them repeats.
+    equal = common.where("not varied").withColumns({"first": F.lit(0), "last": F.col("starts") - 1})
+    span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + minimum).alias("end"))
+    spans = found.select("text_key", span.alias("span")).unionByName(equal.select("text_key", span.alias("span"))).groupBy("text_key").agg(
+        F.collect_list("span").alias("spans")
+    )
 
     schema = T.StructType([rows.schema["id"], *T._parse_datatype_string("n_bytes long, removed array<struct<start:long,end:long>>, kept binary").fields])
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
