@@ -85,8 +85,11 @@ def labelled_strings(docs: DataFrame, text_col: str = "text", per_class: int = S
         F.when(form == 0, F.substring(digest, 1, 40)).when(form == 1, packed).when(form == 2, upper).otherwise(F.regexp_replace(packed, "[+/]", "x")).alias("value"),
         F.lit(True).alias("random"),
     )
+    # Four times the rows wanted, by hash, so that what is sorted stays small in any corpus.
+    share = int(1e6 * min(1.0, 4 * per_class / max(1, docs.count())))
     words = (
-        docs.select(F.xxhash64(text_col).alias("h"), F.slice(F.regexp_extract_all(text_col, F.lit("([A-Za-z]{3,})"), F.lit(1)), 1, 60).alias("words"))
+        docs.select(F.xxhash64(text_col).alias("h"), text_col).where(F.pmod("h", F.lit(1_000_000)) < share)
+        .select("h", F.slice(F.regexp_extract_all(text_col, F.lit("([A-Za-z]{3,})"), F.lit(1)), 1, 60).alias("words"))
         .orderBy("h").limit(per_class).where("size(words) >= 4")
     )
     part = lambda i: F.element_at("words", i)
