@@ -110,8 +110,9 @@ def token_counts(
 
     ``tokenizer`` is the path of a .json or .model file that every executor can read.
     Special strings inside texts count as the library counts them by default; no begin, end
-    or padding tokens are added. Null text counts as empty and has no tokens. Repeated rows
-    and copies are encoded once. A null identifier is an identifier like any other.
+    or padding tokens are added. Null text counts as empty and has no tokens. Copies of a
+    text under other identifiers are encoded once; a row repeated exactly is encoded again,
+    which costs time but changes nothing. A null identifier is an identifier like any other.
     """
     version = file_digest(tokenizer)
     text = F.coalesce(F.col(text_col), F.lit(""))
