@@ -228,7 +228,11 @@ def set_components(docs: DataFrame, threshold: float, words: int, id_col: str, t
     banded = sets.select("high", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("high").alias("hub"), F.max("high").alias("last")).where("hub < last").select("band", "hub")
     # The upper half of a digest names a set here: a clash only widens a family.
-    families = connected_components(banded.join(shared, "band").select(F.col("high").alias("a"), F.col("hub").alias("b")))
+    # A set meets at most one hub per band. Linking all of them to the smallest, not to the set,
+    # joins the same sets with about one link for each member of a family.
+    hubs = banded.join(shared, "band").groupBy("high").agg(F.collect_set("hub").alias("hubs"))
+    near = hubs.select(F.array_union("hubs", F.array("high")).alias("near"))
+    families = connected_components(near.select(F.explode("near").alias("a"), F.array_min("near").alias("b")).where("a <> b").distinct())
 
     members = sets.select("high", "low", "of").join(families, F.col("high") == F.col("node")).select("high", "low", "of", "component")
     paired = block_pairs(members, "component", F.xxhash64("low"), BLOCK).select(
