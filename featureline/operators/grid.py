@@ -68,6 +68,10 @@ def consecutive_instants(
     )
 
 
+#: Grid instants lost in a gap of d: round(d / step) - 1, half up, in whole microseconds.
+MISSING = "(2 * d + step_us) div (2 * step_us) - 1"
+
+
 def site_steps(pairs: DataFrame, site: str, time_col: str) -> DataFrame:
     """Per site: ``step_us``, the most common gap between consecutive instants (ties to the
     smallest); sites with a single instant get no row."""
@@ -84,13 +88,12 @@ def reading_gaps(df: DataFrame, site: str, time_col: str, bucket_seconds: int =
     steps = site_steps(pairs, site, time_col)
     gaps = pairs.filter(F.col("prev").isNotNull()).withColumn("d", micros_between(F.col(time_col), F.col("prev")))
     joined = gaps.join(steps, site)
-    ratio = F.col("d").cast("decimal(38,0)") / F.col("step_us").cast("decimal(38,0)")
     return joined.filter(F.col("d") * 2 > F.col("step_us") * 3).select(
         site,
         F.col("prev").alias("gap_start"),
         F.col(time_col).alias("gap_end"),
         (F.col("step_us") / F.lit(1_000_000.0)).alias("step_seconds"),
-        (F.round(ratio, 0) - 1).cast("long").alias("missing"),
+        F.expr(MISSING).alias("missing"),
     )
 
 
@@ -110,7 +113,10 @@ def spine(df: DataFrame, site: str, time_col: str, bucket_seconds: int = 3600,
     chunks = sites.withColumn(
         "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(F.col("kmax") / F.col("per_chunk")).cast("long")))
     )
-    ks = chunks.withColumn(
+    # One site may hold most of the grid: its chunks are dealt out before they are filled.
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    ks = chunks.repartition(n, site, "chunk").withColumn(
         "k",
         F.explode(
             F.sequence(
@@ -127,13 +133,12 @@ def gap_summary(df: DataFrame, site: str, time_col: str, bucket_seconds: int = 3
     gaps, readings lost in them, the longest gap and the share of grid instants present."""
     pairs = materialize(consecutive_instants(df, site, time_col, bucket_seconds), "instant-pairs")
     steps = site_steps(pairs, site, time_col)
-    d = micros_between(F.col(time_col), F.col("prev"))
-    ratio = d.cast("decimal(38,0)") / F.col("step_us").cast("decimal(38,0)")
+    pairs, d = pairs.withColumn("d", micros_between(F.col(time_col), F.col("prev"))), F.col("d")
     gap = (d * 2 > F.col("step_us") * 3) & F.col("prev").isNotNull()
     per_site = pairs.join(steps, site).groupBy(site, "step_us").agg(
         F.count(F.lit(1)).alias("instants"),
         F.count_if(gap).alias("gaps"),
-        F.coalesce(F.sum(F.when(gap, (F.round(ratio, 0) - 1).cast("long"))), F.lit(0)).cast("long").alias("missing"),
+        F.coalesce(F.sum(F.when(gap, F.expr(MISSING))), F.lit(0)).cast("long").alias("missing"),
         F.max(F.when(gap, d)).alias("__longest"),
     )
     return per_site.select(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featureline.columns import NARROW_TIME, SITE, WIDE_TIME
-from featureline.workspace import materialize
 
 
 def time_join(
@@ -71,22 +70,3 @@ def align_on_key(
         assert_unique(rhs.filter(F.col(key).isNotNull()), [site, key], "right input")
     other = [c for c in rhs.columns if c not in (site, key)]
     return lhs.join(rhs.select(site, key, *other), [site, key], "inner")
-
-
-def attach_by_key(
-    big: DataFrame, small: DataFrame, keys: list[str], how: str = "left", max_broadcast_bytes: int = 64 << 20
-) -> DataFrame:
-    """Join a per-key summary (``small``) onto a large table.
-
-    The summary is first written once to the shared working folder, so counting it and
-    joining it do not compute it twice. It is broadcast only after its size is checked
-    (row count times an 8-byte width per column, against ``max_broadcast_bytes``). Beyond
-    that it is a shuffle join, where adaptive execution splits any oversized partition of
-    the large side (a hot key holding a large share of rows) across several tasks.
-    """
-    small = materialize(small, "summary")
-    rows = small.count()
-    width = 8 * max(1, len(small.columns)) + 16
-    if rows * width <= max_broadcast_bytes:
-        return big.join(F.broadcast(small), keys, how)
-    return big.join(small, keys, how)

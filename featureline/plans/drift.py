@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from featureline.columns import WIDE_MEASURES, WIDE_TIME
 from featureline.functions.features import WIDE_FEATURES
-from featureline.operators.joins import attach_by_key
 from featureline.operators.scaling import ScalerModel
 from featureline.plans.series_features import DERIVE_WIDE_FEATURES_SQL, WIDE_FEATURE_NAMES, scored_series
 from featureline.sources.files import read_table
@@ -33,7 +32,7 @@ def feature_drift(features: DataFrame, names: list[str], time_col: str, site: st
     baseline = long.groupBy(site, "feature").agg(
         F.avg("value").alias("site_mean"), F.stddev_pop("value").alias("site_std")
     )
-    joined = attach_by_key(daily, baseline, [site, "feature"])
+    joined = daily.join(baseline, [site, "feature"], "left")
     drift = F.when(F.col("site_std") == 0, F.lit(0.0)).otherwise((F.col("day_mean") - F.col("site_mean")) / F.col("site_std"))
     return joined.select(site, "day", "feature", "n", "day_mean", "site_mean", "site_std", drift.alias("drift"))
 

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureline.columns import WIDE_MEASURES, WIDE_TIME, scaled
-from featureline.operators.joins import attach_by_key
 from featureline.operators.scaling import ScalerModel
 from featureline.sources.files import read_table
 from featureline.workspace import fresh_dir
@@ -97,14 +96,14 @@ def per_site_scaling(df: DataFrame, cols: list[str], site: str = "site_id") -> D
 
     Site statistics come from one aggregation with partial aggregation on every task, so a
     site holding a third of all rows is still combined map-side; the per-site table is
-    attached by a size-checked broadcast or a skew-aware shuffle join.
+    attached by a join that adaptive execution broadcasts or splits by its measured size.
     """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs += [F.avg(x).alias(f"__m_{c}"), F.stddev_pop(x).alias(f"__d_{c}")]
     stats = df.groupBy(site).agg(*aggs)
-    joined = attach_by_key(df, stats, [site])
+    joined = df.join(stats, [site], "left")
     out = {}
     for c in cols:
         x, m, d = F.col(c).cast("double"), F.col(f"__m_{c}"), F.col(f"__d_{c}")

@@ -74,23 +74,17 @@ def read_int96(spark, path: str, time_cols: list[str]) -> DataFrame:
     return df.withColumns({c: utc_instant_to_ntz(F.col(c)) for c in time_cols})
 
 
-def write_chunks(
-    df: DataFrame, path: str, chunk_col: str, order_cols: list[str], position_col: str = "position",
-    max_rows_per_file: int = 5_000_000,
-) -> None:
-    """Write each chunk as CSV with a header under ``<path>/<chunk_col>=<k>/``, rows in
-    ``order_cols`` order within every file.
+def write_chunks(df: DataFrame, path: str, chunk_col: str, order_cols: list[str]) -> None:
+    """Write each chunk as one CSV file with a header under ``<path>/<chunk_col>=<k>/``, its
+    rows in ``order_cols`` order.
 
-    A chunk up to ``max_rows_per_file`` rows is exactly one file, written by one task.
-    Larger chunks are cut into consecutive slices of at most that many rows (by
-    position), each written by its own task, so no task ever holds more than the cap
-    however large the table grows.
+    The number of chunks, which the caller chooses, sets the size of the files. Chunks are
+    dealt to tasks by range, so neighbouring chunks spread evenly, and a task sorts its
+    chunk on disk where memory does not hold it.
     """
     spark = df.sparkSession
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    sliced = df.withColumn("__slice", F.floor((F.col(position_col) - 1) / F.lit(max_rows_per_file)))
-    laid = sliced.repartition(n, chunk_col, "__slice").sortWithinPartitions(chunk_col, "__slice", *order_cols)
-    write_csv(laid.drop("__slice"), path, partition_by=[chunk_col])
+    write_csv(df.repartitionByRange(n, chunk_col).sortWithinPartitions(chunk_col, *order_cols), path, partition_by=[chunk_col])
 
 
 def file_manifest(spark, path: str, fmt: str = "parquet") -> DataFrame:

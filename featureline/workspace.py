@@ -1,8 +1,9 @@
 """Shared working folders for intermediate and scratch output.
 
 Intermediate tables and streaming checkpoints must live on storage every executor can
-reach, so the root is the cluster's ``spark.checkpoint.dir``. Only when a session has
-none configured (a local test session, say) is a private folder created and registered.
+reach, so the root is the cluster's ``spark.checkpoint.dir`` or the checkpoint folder set on
+the context. Only a session on one machine that has neither gets a private folder; on a
+cluster that is an error.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="featureline-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
