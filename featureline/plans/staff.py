@@ -198,10 +198,12 @@ def load_batches(
         accepted, refused = decide(spark, lines, table, scratch)
         rows = accepted.select(F.col("id").cast("int").alias("employee_id"), "name", "city", "batch_id",
                                F.col("line_no").cast("int").alias("line_no"))
-        rows.write.insertInto(f"`{database}`.employee")
+        # Refusals first: a load stopped between the two writes then never judges a refused
+        # batch again, and the accepted ones come out as they would have.
         refused.select("batch_id", F.lit("refused").alias("status"), "reason").write.insertInto(
             f"`{database}`.employee_load_log"
         )
+        rows.write.insertInto(f"`{database}`.employee")
 
 
 def staff_table(spark: SparkSession, database: str) -> DataFrame:
