@@ -15,8 +15,10 @@ uninterrupted run.
 from __future__ import annotations
 
 import threading
-import time
+import uuid
+from collections.abc import Callable
 
+from pyspark import InheritableThread
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +79,14 @@ def series_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(WIDE_SCHEMA).parquet(f"{run}/parquet")
 
 
+def narrow_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The narrow series exported as CSV, converted to 8 time-ranged Parquet files, read back."""
+    run = fresh_dir(spark, "narrow_csv_to_parquet")
+    write_csv(read_table(spark, folder, "narrow_readings"), f"{run}/csv")
+    convert_narrow(spark, f"{run}/csv", f"{run}/parquet")
+    return spark.read.schema(NARROW_SCHEMA).parquet(f"{run}/parquet")
+
+
 def series_csv_to_parquet_gzip(spark: SparkSession, folder: str) -> DataFrame:
     """As ``series_csv_to_parquet`` with every output file gzip-compressed."""
     run = fresh_dir(spark, "series_csv_to_parquet_gzip")
@@ -105,35 +115,43 @@ def file_manifest_of_conversion(spark: SparkSession, folder: str) -> DataFrame:
     return file_manifest(spark, f"{run}/parquet")
 
 
-def stop_after(spark: SparkSession, seconds: float, work) -> bool:
-    """Run ``work()`` in a job group and cancel it after ``seconds``; True if it was stopped."""
-    group = f"featureline-stoppable-{time.time_ns()}"
-    outcome = {}
+def stop_part_way(spark: SparkSession, work: Callable[[], None]) -> bool:
+    """Run ``work()`` and cancel its jobs once their first task has ended; True if it was stopped."""
+    context = spark.sparkContext
+    group, finished = f"stoppable-{uuid.uuid4().hex}", []
 
-    def target():
-        spark.sparkContext.setJobGroup(group, "stoppable run", interruptOnCancel=True)
+    def target() -> None:
+        context.setJobGroup(group, "stoppable run", interruptOnCancel=True)
         try:
             work()
-            outcome["done"] = True
-        except Exception as exc:  # a cancelled job surfaces as an error in this thread
-            outcome["error"] = exc
-        finally:
-            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-
-    thread = threading.Thread(target=target, daemon=True)
+            finished.append(True)
+        except Exception:
+            if not cancelled.is_set():
+                raise
+
+    def begun() -> bool:
+        tracker = context.statusTracker()
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+        stages = [tracker.getStageInfo(stage) for job in jobs if job for stage in job.stageIds]
+        return any(stage and stage.numCompletedTasks for stage in stages)
+
+    cancelled = threading.Event()
+    thread = InheritableThread(target=target, daemon=True)
     thread.start()
-    thread.join(seconds)
-    if thread.is_alive():
-        spark.sparkContext.cancelJobGroup(group)
-        thread.join()
-    return "done" not in outcome
+    while thread.is_alive():
+        if begun():
+            cancelled.set()
+            # A job may start between two others, so cancelling goes on until the work gives up.
+            context.cancelJobGroup(group)
+        thread.join(0.01)
+    return not finished
 
 
-def series_conversion_resume(spark: SparkSession, folder: str, stop_seconds: float = 2.0) -> DataFrame:
+def series_conversion_resume(spark: SparkSession, folder: str) -> DataFrame:
     """The wide conversion stopped part-way, then started again with the same arguments."""
     run = fresh_dir(spark, "series_conversion_resume")
     src = _export_wide_csv(spark, folder, run)
-    stop_after(spark, stop_seconds, lambda: convert_wide(spark, src, f"{run}/parquet"))
+    stop_part_way(spark, lambda: convert_wide(spark, src, f"{run}/parquet"))
     convert_wide(spark, src, f"{run}/parquet")
     return spark.read.schema(WIDE_SCHEMA).parquet(f"{run}/parquet")
 
@@ -142,3 +160,4 @@ def series_conversion_resume(spark: SparkSession, folder: str, stop_seconds: flo
 SERIES_ROUND_TRIP_SQL = (
     "SELECT site_id, event_time1, C1, C2, C3, C4, C5, C6, C7, C8, C9, C10, ingest_time FROM wide_readings"
 )
+NARROW_ROUND_TRIP_SQL = f"SELECT {', '.join(NARROW_SCHEMA.fieldNames())} FROM narrow_readings"

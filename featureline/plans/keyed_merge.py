@@ -1,86 +1,71 @@
 """Merging arriving readings, day by day, into a table keyed by site and instant.
 
-The keyed table is stored merge-on-read: an arrival log partitioned by arrival date,
-where each day's arrivals are reduced to one row per key and written as that day's
-partition (dynamic partition overwrite). The current table is the preferred row per key
-over the whole log: latest arrival, then smallest measures with nulls first.
-
-Because the preference is a total order, merging is idempotent and order-free:
-replaying a day rewrites exactly its own partition and changes nothing, and any grouping
-of days into merge runs gives the same table. A merge run of many days is a single
-distributed job (each day still lands in its own partition), so a backfill costs one
-pass over the arrivals rather than one job per day. The table persists between runs
-under its path.
+The stored table holds one row per key and is partitioned by event date. A merge reads only
+the event dates that the arrivals touch, keeps the preferred row of each key (latest arrival,
+then smallest measures with nulls first) and rewrites those partitions; the rest of the table
+stays as it is. The preference is a total order, so replaying a day changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.columns import WIDE_MEASURES, WIDE_TIME
+from featureline.operators.arrivals import arrival_days, arrivals_on
 from featureline.operators.cleaning import keep_latest
 from featureline.sources.files import read_table
 from featureline.workspace import Scratch, fresh_dir
 
-ARRIVAL_DATE = "arrival_date"
+EVENT_DATE = "event_date"
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(hpath))
+def stored_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The keyed table with its partition column, or None before the first row is merged."""
+    try:
+        return spark.read.parquet(table_path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def merge_arrivals(
     table_path: str, arrivals: DataFrame, time_col: str = WIDE_TIME, measures: list[str] = WIDE_MEASURES,
     site: str = "site_id", ingest: str = "ingest_time",
 ) -> None:
-    """Merge arrivals (one day or many) into the keyed table at ``table_path``.
+    """Merge arrivals into the keyed table at ``table_path``, which is created if missing.
 
-    Rows with a null time are not merged; measures are not validated. Each arrival date
-    touched replaces only its own partition of the arrival log, combined with what was
-    already stored for it, so a day may also arrive in several merge runs.
+    Rows with a null time are not merged; measures are not validated.
     """
     spark = arrivals.sparkSession
-    dated = arrivals.filter(F.col(time_col).isNotNull()).withColumn(ARRIVAL_DATE, F.to_date(ingest))
+    rows = arrivals.filter(F.col(time_col).isNotNull()).withColumn(EVENT_DATE, F.to_date(time_col))
+    stored = stored_table(spark, table_path)
+    if stored is not None:
+        touched = [r[0] for r in rows.select(EVENT_DATE).distinct().collect()]  # one row per event date
+        rows = rows.unionByName(stored.filter(F.col(EVENT_DATE).isin(touched)).select(*rows.columns))
     with Scratch(spark, "keyed-merge") as scratch:
-        if _has_data(spark, table_path):
-            # Rows already stored for the same arrival dates (an earlier partial merge of a
-            # day) take part in the merge; they are copied aside first because a partition
-            # cannot be overwritten while it is being read.
-            touched = [r[0] for r in dated.select(ARRIVAL_DATE).distinct().collect()]  # one row per arrival date
-            stored = spark.read.parquet(table_path).filter(F.col(ARRIVAL_DATE).isin(touched))
-            dated = scratch.materialize(dated.unionByName(stored.select(*dated.columns)), "merge-input")
-        reduced = keep_latest(dated, [ARRIVAL_DATE, site, time_col], measures, ingest)
+        # A partition cannot be overwritten while it is read, so the merged rows are set aside first.
+        merged = scratch.materialize(keep_latest(rows, [EVENT_DATE, site, time_col], measures, ingest), "merged")
         (
-            reduced.repartitionByRange(ARRIVAL_DATE, site).write.mode("overwrite")
+            merged.repartitionByRange(EVENT_DATE, site, time_col).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(ARRIVAL_DATE)
+            .partitionBy(EVENT_DATE)
             .parquet(table_path)
         )
 
 
-def current_table(
-    spark: SparkSession, table_path: str, time_col: str = WIDE_TIME, measures: list[str] = WIDE_MEASURES,
-    site: str = "site_id", ingest: str = "ingest_time",
-) -> DataFrame:
-    """The keyed table as of now: one row per (site, instant), the preferred version."""
-    log = spark.read.parquet(table_path)
-    return keep_latest(log.drop(ARRIVAL_DATE), [site, time_col], measures, ingest)
-
-
 def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide series merged into a fresh keyed table by arrival day; the first day is then
-    replayed, which must change nothing."""
+    """The wide series merged into a fresh keyed table one arrival day after another; the
+    first day is then replayed, which must change nothing."""
     wide = read_table(spark, folder, "wide_readings")
     table = fresh_dir(spark, "readings_latest_upsert")
-    merge_arrivals(table, wide)
-    first_day = wide.agg(F.min(F.to_date("ingest_time"))).first()[0]
-    if first_day is not None:
-        merge_arrivals(table, wide.filter(F.to_date("ingest_time") == F.lit(first_day)))
-    return current_table(spark, table).select(*wide.columns)
+    days = arrival_days(wide)
+    for day in days + days[:1]:
+        merge_arrivals(table, arrivals_on(wide, day))
+    stored = stored_table(spark, table)
+    return wide.limit(0) if stored is None else stored.select(*wide.columns)
 
 
 LATEST_PER_KEY_SQL = (

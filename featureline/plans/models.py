@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.columns import WIDE_MEASURES, WIDE_TIME, scaled
+from featureline.operators.arrivals import arrival_days, arrivals_on
 from featureline.operators.scaling import ScalerModel
 from featureline.sources.files import read_table
 from featureline.workspace import fresh_dir
@@ -84,11 +85,20 @@ def apply_vector_scaler(model: PipelineModel, df: DataFrame, cols: list[str]) ->
 
 def scaler_vector_model(spark: SparkSession, folder: str) -> DataFrame:
     """The ten wide measures scaled as one vector by a fitted, saved and reloaded model."""
-    wide = _wide(spark, folder)
-    path = fresh_dir(spark, "scaler_vector_model")
-    vector_scaler(WIDE_MEASURES).fit(wide).write().overwrite().save(path)
-    model = PipelineModel.load(path)
-    return apply_vector_scaler(model, wide, WIDE_MEASURES).select("site_id", WIDE_TIME, "ingest_time", "scaled")
+    scaled_rows = scale_vectors(_wide(spark, folder), WIDE_MEASURES, fresh_dir(spark, "scaler_vector_model"))
+    return scaled_rows.select("site_id", WIDE_TIME, "ingest_time", "scaled")
+
+
+def scale_vectors(df: DataFrame, cols: list[str], path: str) -> DataFrame:
+    """Fit the vector model on ``df``, save it at ``path``, reload it and append ``scaled``.
+
+    Without a row whose measures are all present there is nothing to fit or to scale:
+    no model is saved and every ``scaled`` is null.
+    """
+    if df.dropna(subset=cols).isEmpty():
+        return df.withColumn("scaled", F.lit(None).cast("array<double>"))
+    vector_scaler(cols).fit(df).write().overwrite().save(path)
+    return apply_vector_scaler(PipelineModel.load(path), df, cols)
 
 
 def per_site_scaling(df: DataFrame, cols: list[str], site: str = "site_id") -> DataFrame:
@@ -123,26 +133,24 @@ def per_site_scaling_query(spark: SparkSession, folder: str) -> DataFrame:
 # Running moments by arrival day.
 
 
-def daily_partials(df: DataFrame, cols: list[str], day: str = "day", ingest: str = "ingest_time") -> DataFrame:
-    """Per arrival day and column: n, mean and m2 (sum of squared deviations from the day's
-    mean), from one aggregation; one row per (day, column)."""
+def partial_moments(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Per column: n, mean and m2 (the sum of squared deviations from the mean), from one aggregation."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
         aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), (F.var_pop(x) * F.count(x)).alias(f"q{i}")]
-    grouped = df.groupBy(F.to_date(ingest).alias(day)).agg(*aggs)
     items = [
-        F.struct(F.col(day).alias(day), F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                 F.col(f"m{i}").alias("mean"), F.col(f"q{i}").alias("m2"))
+        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("mean"), F.col(f"q{i}").alias("m2"))
         for i, c in enumerate(cols)
     ]
-    return grouped.select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    return df.agg(*aggs).select(F.explode(F.array(*items)).alias("x")).select("x.*")
 
 
 def merge_moments(state: DataFrame, partial: DataFrame) -> DataFrame:
     """Combine running (n, mean, m2) per column with one more batch (Chan et al.'s update).
 
-    ``state`` may be empty; both inputs have one row per column, so the join is tiny.
+    Deviations are merged, never large sums of squares, so columns that hardly vary keep
+    their precision. Both inputs have one row per column, so the join is tiny.
     """
     s, p = state.alias("s"), partial.alias("p")
     j = s.join(p, "column_name", "full_outer")
@@ -156,45 +164,28 @@ def merge_moments(state: DataFrame, partial: DataFrame) -> DataFrame:
     return j.select("column_name", n.cast("long").alias("n"), mean.alias("mean"), m2.alias("m2"))
 
 
-def advance_moments(state_path: str | None, arrivals: DataFrame, cols: list[str], out_path: str) -> DataFrame:
-    """One daily step: read the stored running state (if any), fold in this day's arrivals
-    only, and store the new state at ``out_path``."""
-    spark = arrivals.sparkSession
-    partial = daily_partials(arrivals, cols).groupBy("column_name").agg(
-        F.sum("n").alias("n"), F.first("mean").alias("mean"), F.first("m2").alias("m2")
-    )
+def advance_moments(state_path: str | None, arrivals: DataFrame, cols: list[str], out_path: str) -> None:
+    """One step: read the stored running state (if any), fold in these arrivals only, and
+    store the new state at ``out_path``."""
+    new = partial_moments(arrivals, cols)
     if state_path:
-        state = spark.read.parquet(state_path)
-    else:
-        state = partial.limit(0)
-    new = merge_moments(state, partial)
-    new.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
-
-
-def running_moments(partials: DataFrame, day: str = "day") -> DataFrame:
-    """Cumulative n, mean and sample deviation per column after each day.
-
-    The window runs over (days x columns) partial rows, never over readings.
-    """
-    w = Window.partitionBy("column_name").orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    n = F.sum(F.col("n")).over(w)
-    total = F.sum(F.col("n") * F.coalesce(F.col("mean"), F.lit(0.0))).over(w)
-    squares = F.sum(F.coalesce(F.col("m2"), F.lit(0.0)) + F.col("n") * F.coalesce(F.col("mean"), F.lit(0.0)) ** 2).over(w)
-    out = partials.select(day, "column_name", n.alias("n"), total.alias("__s"), squares.alias("__q"))
-    mean = F.when(F.col("n") > 0, F.col("__s") / F.col("n"))
-    m2 = F.greatest(F.col("__q") - F.col("__s") * F.col("__s") / F.col("n"), F.lit(0.0))
-    samp = F.when(F.col("n") > 1, F.sqrt(m2 / (F.col("n") - 1)))
-    return out.select(day, "column_name", F.col("n").cast("long").alias("n"), mean.alias("mean"),
-                      samp.alias("stddev_samp"))
+        new = merge_moments(arrivals.sparkSession.read.parquet(state_path), new)
+    new.coalesce(1).write.mode("overwrite").parquet(out_path)  # one row per column
 
 
 def incremental_moments(spark: SparkSession, folder: str) -> DataFrame:
-    """Running wide-measure statistics after each arrival day, stored by day."""
-    partials = daily_partials(_wide(spark, folder), WIDE_MEASURES)
-    out = fresh_dir(spark, "incremental_moments")
-    running_moments(partials).write.mode("overwrite").partitionBy("day").parquet(out)
-    return spark.read.parquet(out).select("day", "column_name", "n", "mean", "stddev_samp")
+    """Running wide-measure statistics after each arrival day, each day's from the state
+    stored the day before and that day's arrivals."""
+    wide = _wide(spark, folder)
+    store, state = fresh_dir(spark, "incremental_moments"), None
+    for day in arrival_days(wide.where(F.col("ingest_time").isNotNull())):
+        after = f"{store}/day={day.isoformat()}"
+        advance_moments(state, arrivals_on(wide, day), WIDE_MEASURES, after)
+        state = after
+    if state is None:
+        return spark.createDataFrame([], "day date, column_name string, n long, mean double, stddev_samp double")
+    deviation = F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1)))
+    return spark.read.parquet(store).select("day", "column_name", "n", "mean", deviation.alias("stddev_samp"))
 
 
 # ---------------------------------------------------------------------------------------

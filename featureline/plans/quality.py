@@ -3,8 +3,6 @@ and profiles."""
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from featureline.columns import NARROW_MEASURES, NARROW_TIME, WIDE_MEASURES, WID
 from featureline.operators import cleaning, grid, profiling
 from featureline.operators.scaling import moments_long
 from featureline.sinks.files import write_parquet
-from featureline.sources.files import read_table
+from featureline.sources.files import read_parquet, read_table
 from featureline.sources.schemas import SCHEMAS
-from featureline.workspace import fresh_dir
+from featureline.workspace import fresh_dir, table_path
 
 PROFILED_TABLES = ["wide_readings", "narrow_readings", "sites", "reading_lines", "staff_batches"]
 LATENESS_SECONDS = 600  # a reading is late when it arrives more than 10 minutes after its event
@@ -79,7 +77,8 @@ def orphan_site_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profiled(spark, folder):
-    return {name: read_table(spark, folder, name) for name in PROFILED_TABLES}
+    """The tables as delivered, with any column that their declared schemas do not name."""
+    return {name: read_parquet(spark, table_path(folder, name)) for name in PROFILED_TABLES}
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,10 +163,6 @@ def spine_aligned_readings(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("site_id", "event_time", F.coalesce("present", F.lit(False)).alias("present"), *WIDE_MEASURES)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the entry points above.
 

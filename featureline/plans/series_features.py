@@ -4,10 +4,10 @@ instant, and write the result in time order.
 The plan per run:
 
 * two fit aggregations (one scan of each table, all columns at once, one-row results);
-* one scan of each table for the output, with scaling and the six rules as native
-  expressions in a single projection (whole-stage code generation, no Python);
-* a shuffle join on (site_id, time), then a range-partitioned sort on
-  (event_time2, site_id) feeding the writer, so the files come out in time order.
+* one scan of each table for the output and a shuffle join on (site_id, time);
+* a range-partitioned sort on (event_time2, site_id), so the files come out in time order;
+* scaling and the six rules as native expressions in the last projection, so no shuffle
+  carries derived columns.
 
 Each scaler is fitted on its whole table before pairing; rows that never pair still
 shape the statistics. Nothing is filtered or semi-joined ahead of the fit.
@@ -64,6 +64,22 @@ def scored_series(
     return derive_features(model.transform(df, dtype=dtype), spec, dtype)
 
 
+def fit_models(
+    wide: DataFrame, narrow: DataFrame, mode: str, wide_model: ScalerModel | None = None, narrow_model: ScalerModel | None = None
+) -> tuple[ScalerModel, ScalerModel]:
+    """The scaling models of both series; those not given are fitted, as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        wide_fit = None if wide_model else pool.submit(ScalerModel.fit, wide, WIDE_MEASURES, mode)
+        narrow_fit = None if narrow_model else pool.submit(ScalerModel.fit, narrow, NARROW_MEASURES, mode)
+        return wide_model or wide_fit.result(), narrow_model or narrow_fit.result()
+
+
+def scored_pairs(pairs: DataFrame, wide_model: ScalerModel, narrow_model: ScalerModel, dtype: str = "double") -> DataFrame:
+    """Scaled values and features of both series appended to paired readings."""
+    scored = scored_series(pairs, WIDE_MEASURES, WIDE_FEATURES, wide_model, dtype)
+    return scored_series(scored, NARROW_MEASURES, NARROW_FEATURES, narrow_model, dtype)
+
+
 def series_features(
     wide: DataFrame,
     narrow: DataFrame,
@@ -72,27 +88,23 @@ def series_features(
     site: str | None = SITE,
     wide_model: ScalerModel | None = None,
     narrow_model: ScalerModel | None = None,
+    ordered: bool = True,
 ) -> DataFrame:
     """The paired feature table: site, narrow measures/time/scaled/features, then wide's.
 
     Models are fitted on the whole inputs unless given. Rows are ordered by
-    (event_time2, site_id). ``site=None`` pairs on time alone.
+    (event_time2, site_id) unless the caller needs no order. ``site=None`` pairs on time alone.
     """
-    if wide_model is None or narrow_model is None:
-        # The two fits are independent scans: run them as concurrent Spark jobs.
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            wide_fit = pool.submit(ScalerModel.fit, wide, WIDE_MEASURES, mode)
-            narrow_fit = pool.submit(ScalerModel.fit, narrow, NARROW_MEASURES, mode)
-            wide_model = wide_model or wide_fit.result()
-            narrow_model = narrow_model or narrow_fit.result()
-    w = scored_series(wide, WIDE_MEASURES, WIDE_FEATURES, wide_model, dtype)
-    n = scored_series(narrow, NARROW_MEASURES, NARROW_FEATURES, narrow_model, dtype)
+    wide_model, narrow_model = fit_models(wide, narrow, mode, wide_model, narrow_model)
     head = [site] if site else []
-    w_cols = WIDE_MEASURES + [WIDE_TIME] + scaled(WIDE_MEASURES) + WIDE_FEATURE_NAMES
+    pairs = time_join(
+        narrow.select(*head, *NARROW_MEASURES, NARROW_TIME), wide.select(*head, *WIDE_MEASURES, WIDE_TIME), site=site
+    )
+    if ordered:
+        pairs = pairs.orderBy(F.col(NARROW_TIME).asc_nulls_last(), *[F.col(c).asc() for c in head])
     n_cols = NARROW_MEASURES + [NARROW_TIME] + scaled(NARROW_MEASURES) + NARROW_FEATURE_NAMES
-    paired = time_join(n.select(*head, *n_cols), w.select(*head, *w_cols), site=site)
-    order = [F.col(NARROW_TIME).asc_nulls_last()] + ([F.col(site).asc()] if site else [])
-    return paired.orderBy(*order)
+    w_cols = WIDE_MEASURES + [WIDE_TIME] + scaled(WIDE_MEASURES) + WIDE_FEATURE_NAMES
+    return scored_pairs(pairs, wide_model, narrow_model, dtype).select(*head, *n_cols, *w_cols)
 
 
 def zscore_chunked_features(
@@ -100,18 +112,16 @@ def zscore_chunked_features(
 ) -> DataFrame:
     """Centred variant over one-row-per-key inputs: one key column ``event_time``, the wide
     block then the narrow one, z-score features, and a ``chunk`` number 1..k in time order."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        wide_fit = pool.submit(ScalerModel.fit, wide_clean, WIDE_MEASURES, "zscore")
-        narrow_fit = pool.submit(ScalerModel.fit, narrow_clean, NARROW_MEASURES, "zscore")
-        wm, nm = wide_fit.result(), narrow_fit.result()
-    w = scored_series(wide_clean, WIDE_MEASURES, WIDE_FEATURES, wm)
-    n = scored_series(narrow_clean, NARROW_MEASURES, NARROW_FEATURES, nm)
-    w = w.select(SITE, WIDE_TIME, *WIDE_MEASURES, *scaled(WIDE_MEASURES), *WIDE_FEATURE_NAMES)
-    n = n.select(SITE, NARROW_TIME, *NARROW_MEASURES, *scaled(NARROW_MEASURES), *NARROW_FEATURE_NAMES)
-    aligned = align_on_key(w, n, WIDE_TIME, NARROW_TIME, key="event_time", check=False)
+    models = fit_models(wide_clean, narrow_clean, "zscore")
+    aligned = align_on_key(
+        wide_clean.select(SITE, WIDE_TIME, *WIDE_MEASURES), narrow_clean.select(SITE, NARROW_TIME, *NARROW_MEASURES),
+        WIDE_TIME, NARROW_TIME, key="event_time", check=False,
+    )
     numbered = with_chunks(aligned, ["event_time", SITE], chunks)
-    rest = [c for c in aligned.columns if c not in (SITE, "event_time")]
-    return numbered.select("chunk", SITE, "event_time", *rest, "position")
+    return scored_pairs(numbered, *models).select(
+        "chunk", SITE, "event_time", *WIDE_MEASURES, *scaled(WIDE_MEASURES), *WIDE_FEATURE_NAMES,
+        *NARROW_MEASURES, *scaled(NARROW_MEASURES), *NARROW_FEATURE_NAMES, "position",
+    )
 
 
 def run_feature_job(
@@ -204,7 +214,7 @@ def series_features_gzip(spark: SparkSession, folder: str) -> DataFrame:
 
 def as_uri(path: str) -> str:
     """A Hadoop URI for ``path``: URIs pass through, local paths become ``file://`` URIs."""
-    return path if "://" in path else f"file://{path}"
+    return path if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else f"file://{path}"
 
 
 def series_features_object_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -313,7 +323,7 @@ def branch_counts(features: DataFrame, specs: dict) -> DataFrame:
 def feature_branch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-branch frequencies of the six features over the paired feature table."""
     wide, narrow = _inputs(spark, folder)
-    table = series_features(wide, narrow)
+    table = series_features(wide, narrow, ordered=False)
     return branch_counts(table, {**WIDE_FEATURES, **NARROW_FEATURES})
 
 

@@ -1,6 +1,5 @@
 import glob
 import os
-import threading
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,12 +94,19 @@ def test_stopped_conversion_restarts_cleanly(spark, sf01):
     run = fresh_dir(spark, "resume")
     wide = read_table(spark, sf01, "wide_readings")
     write_csv(wide, f"{run}/csv")
-    stopped = conversion.stop_after(spark, 0.3, lambda: conversion.convert_wide(spark, f"{run}/csv", f"{run}/pq"))
-    visible = _data_files(f"{run}/pq") if os.path.exists(f"{run}/pq") else []
-    if stopped:
-        assert visible == [] or not os.path.exists(os.path.join(f"{run}/pq", "_SUCCESS"))
+    assert conversion.stop_part_way(spark, lambda: conversion.convert_wide(spark, f"{run}/csv", f"{run}/pq"))
+    assert not os.path.exists(f"{run}/pq/_SUCCESS")
     conversion.convert_wide(spark, f"{run}/csv", f"{run}/pq")
     back = spark.read.schema(WIDE_SCHEMA).parquet(f"{run}/pq")
     assert back.exceptAll(wide).count() == 0 and wide.exceptAll(back).count() == 0
     assert len(_data_files(f"{run}/pq")) == 16
-    assert threading.active_count() >= 1
+
+
+def test_narrow_series_converts_into_eight_files(spark, sf01):
+    run = fresh_dir(spark, "narrow")
+    narrow = read_table(spark, sf01, "narrow_readings")
+    write_csv(narrow, f"{run}/csv")
+    conversion.convert_narrow(spark, f"{run}/csv", f"{run}/pq")
+    back = spark.read.schema(narrow.schema).parquet(f"{run}/pq")
+    assert back.exceptAll(narrow).count() == 0 and narrow.exceptAll(back).count() == 0
+    assert len(_data_files(f"{run}/pq")) == 8

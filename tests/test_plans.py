@@ -40,6 +40,19 @@ def test_feature_job_plan(spark, sf01):
     assert not [n for n in _walk(plan) if "Python" in _name(n)]
 
 
+def test_no_shuffle_carries_derived_columns(spark, sf01):
+    wide, narrow = sf._inputs(spark, sf01)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = sf.series_features(wide, narrow)._jdf.queryExecution().executedPlan()
+        exchanges = [n for n in _walk(plan) if _name(n) == "ShuffleExchangeExec"]
+        assert len(exchanges) >= 3
+        assert not [n for n in exchanges if "_scaled" in n.output().toString() or "feature" in n.output().toString()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_positions_gather_only_summaries(spark, sf01):
     wide = read_table(spark, sf01, "wide_readings")
     for df in (row_order.sequence_number(spark, sf01), with_chunks(wide, ["event_time1", "site_id"], 16)):

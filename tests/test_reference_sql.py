@@ -73,7 +73,7 @@ def test_keyed_merge_any_batching(spark, sf01):
     keyed_merge.merge_arrivals(table, wide.filter(hour < 12))
     keyed_merge.merge_arrivals(table, wide.filter(hour >= 12))
     keyed_merge.merge_arrivals(table, wide.filter(hour < 6))
-    assert_matches_sql(keyed_merge.current_table(spark, table).select(*wide.columns), keyed_merge.LATEST_PER_KEY_SQL, sf01)
+    assert_matches_sql(keyed_merge.stored_table(spark, table).select(*wide.columns), keyed_merge.LATEST_PER_KEY_SQL, sf01)
 
 
 def test_align_on_raw_tables_fails(spark, sf01):
