@@ -3,7 +3,8 @@
 The stored table holds one row per key and is partitioned by event date. A merge reads only
 the event dates that the arrivals touch, keeps the preferred row of each key (latest arrival,
 then smallest measures with nulls first) and rewrites those partitions; the rest of the table
-stays as it is. The preference is a total order, so replaying a day changes nothing.
+stays as it is. The preference is a total order, so replaying a day changes nothing, and a
+history of many days can be merged at once with the same result.
 """
 
 from __future__ import annotations
@@ -57,12 +58,15 @@ def merge_arrivals(
 
 
 def readings_latest_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide series merged into a fresh keyed table one arrival day after another; the
-    first day is then replayed, which must change nothing."""
+    """The wide series merged into a fresh keyed table: the history in one merge, then the
+    latest day of arrivals; the first day is then replayed, which must change nothing."""
     wide = read_table(spark, folder, "wide_readings")
     table = fresh_dir(spark, "readings_latest_upsert")
     days = arrival_days(wide)
-    for day in days + days[:1]:
+    if days[:-1]:
+        latest = F.to_date("ingest_time").eqNullSafe(F.lit(days[-1]))
+        merge_arrivals(table, wide.where(~latest))
+    for day in days[-1:] + days[:1]:
         merge_arrivals(table, arrivals_on(wide, day))
     stored = stored_table(spark, table)
     return wide.limit(0) if stored is None else stored.select(*wide.columns)

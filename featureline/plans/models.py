@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featureline.columns import WIDE_MEASURES, WIDE_TIME, scaled
@@ -133,8 +133,8 @@ def per_site_scaling_query(spark: SparkSession, folder: str) -> DataFrame:
 # Running moments by arrival day.
 
 
-def partial_moments(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per column: n, mean and m2 (the sum of squared deviations from the mean), from one aggregation."""
+def partial_moments(df: DataFrame, cols: list[str], *by: str) -> DataFrame:
+    """Per column (and group of ``by``): n, mean and m2 (the sum of squared deviations from the mean), from one aggregation."""
     aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
@@ -143,7 +143,7 @@ def partial_moments(df: DataFrame, cols: list[str]) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("mean"), F.col(f"q{i}").alias("m2"))
         for i, c in enumerate(cols)
     ]
-    return df.agg(*aggs).select(F.explode(F.array(*items)).alias("x")).select("x.*")
+    return df.groupBy(*by).agg(*aggs).select(*by, F.explode(F.array(*items)).alias("x")).select(*by, "x.*")
 
 
 def merge_moments(state: DataFrame, partial: DataFrame) -> DataFrame:
@@ -173,17 +173,36 @@ def advance_moments(state_path: str | None, arrivals: DataFrame, cols: list[str]
     new.coalesce(1).write.mode("overwrite").parquet(out_path)  # one row per column
 
 
+def backfill_moments(arrivals: DataFrame, cols: list[str], store: str) -> None:
+    """The running state after every day of a history, from one scan, as ``<store>/day=<date>``.
+
+    Sums are taken around the first day's mean, so columns that hardly vary keep their
+    precision. The window runs over one row per day and column, never over readings.
+    """
+    daily = partial_moments(arrivals.withColumn("day", F.to_date("ingest_time")), cols, "day")
+    so_far = Window.partitionBy("column_name").orderBy("day")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    centred = daily.withColumn("centre", F.first("mean", ignorenulls=True).over(whole))
+    off = F.coalesce(F.col("mean") - F.col("centre"), F.lit(0.0))
+    squares = F.coalesce("m2", F.lit(0.0)) + F.col("n") * off * off
+    sums = centred.select("day", "column_name", "centre", F.sum("n").over(so_far).alias("n"), F.sum(F.col("n") * off).over(so_far).alias("s"), F.sum(squares).over(so_far).alias("q"))
+    mean = F.when(F.col("n") > 0, F.col("centre") + F.col("s") / F.col("n"))
+    m2 = F.when(F.col("n") > 0, F.greatest(F.col("q") - F.col("s") * F.col("s") / F.col("n"), F.lit(0.0)))
+    sums.select("day", "column_name", "n", mean.alias("mean"), m2.alias("m2")).write.partitionBy("day").parquet(store)
+
+
 def incremental_moments(spark: SparkSession, folder: str) -> DataFrame:
-    """Running wide-measure statistics after each arrival day, each day's from the state
-    stored the day before and that day's arrivals."""
+    """Running wide-measure statistics after each arrival day: the history is filled in from
+    one scan, and the latest day is added from the stored state and its own arrivals."""
     wide = _wide(spark, folder)
-    store, state = fresh_dir(spark, "incremental_moments"), None
-    for day in arrival_days(wide.where(F.col("ingest_time").isNotNull())):
-        after = f"{store}/day={day.isoformat()}"
-        advance_moments(state, arrivals_on(wide, day), WIDE_MEASURES, after)
-        state = after
-    if state is None:
+    store = fresh_dir(spark, "incremental_moments")
+    days = arrival_days(wide.where(F.col("ingest_time").isNotNull()))
+    if not days:
         return spark.createDataFrame([], "day date, column_name string, n long, mean double, stddev_samp double")
+    if days[:-1]:
+        backfill_moments(wide.where(F.to_date("ingest_time") < F.lit(days[-1])), WIDE_MEASURES, store)
+    states = [f"{store}/day={day.isoformat()}" for day in days[-2:]]
+    advance_moments(states[0] if days[:-1] else None, arrivals_on(wide, days[-1]), WIDE_MEASURES, states[-1])
     deviation = F.when(F.col("n") > 1, F.sqrt(F.col("m2") / (F.col("n") - 1)))
     return spark.read.parquet(store).select("day", "column_name", "n", "mean", deviation.alias("stddev_samp"))
 
