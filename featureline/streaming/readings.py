@@ -1,19 +1,19 @@
 """Streams of readings: validation with a quarantine, first-arrival de-duplication,
-pairing of the two series, and scoring with frozen scaling models.
+pairing of the two series, scoring with frozen scaling models, and a report of late rows.
 
-A reading is late when it arrives more than the lateness limit after its event time.
-Late readings are dropped before any state is touched, and event-time watermarks of
-the same limit bound all state: once the watermark passes an instant, no on-time
-reading for it can still arrive, so its state is released.
+A reading is late when it arrives more than the lateness limit after its event time; that
+depends on the reading alone. Readings arrive in the order of their ingest time, so an
+instant is closed once arrivals have passed it by the limit, and only then is its state
+released. A reading stamped in the future never closes an instant early.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featureline.columns import NARROW_MEASURES, NARROW_TIME, WIDE_MEASURES, WIDE_TIME
+from featureline.columns import NARROW_MEASURES, NARROW_TIME, WIDE_MEASURES, WIDE_TIME, scaled
 from featureline.functions.times import ntz_to_utc_instant
 from featureline.operators.cleaning import rejection_reason
 from featureline.operators.grid import micros_between
@@ -21,14 +21,13 @@ from featureline.operators.scaling import ScalerModel
 from featureline.plans.series_features import (
     NARROW_FEATURE_NAMES,
     WIDE_FEATURE_NAMES,
-    scored_series,
+    scored_pairs,
 )
-from featureline.columns import scaled
-from featureline.functions.features import NARROW_FEATURES, WIDE_FEATURES
-from featureline.streaming.sinks import read_batches, write_batch
+from featureline.streaming.sinks import BATCH, read_batches, write_batch
 
-LATENESS = "10 minutes"
 LATENESS_US = 10 * 60 * 1_000_000
+#: One second above the limit: watermarks count whole milliseconds and drop their own instant.
+WATERMARK_DELAY = "601 seconds"
 
 
 def series_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -37,30 +36,53 @@ def series_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
 
 
 EVENT = "__event"
+ARRIVAL = "__arrival"
 
 
-def on_time(df: DataFrame, time_col: str, ingest: str = "ingest_time") -> DataFrame:
-    """Rows with a time that arrived no later than the lateness limit after it, with the
-    event time as an instant (``__event``, UTC reading) carrying the watermark."""
-    kept = df.filter(F.col(time_col).isNotNull() & (micros_between(F.col(ingest), F.col(time_col)) <= LATENESS_US))
-    return kept.withColumn(EVENT, ntz_to_utc_instant(F.col(time_col))).withWatermark(EVENT, LATENESS)
+def delay_us(time_col: str, ingest: str = "ingest_time") -> Column:
+    """Microseconds from a reading's event time to its arrival."""
+    return micros_between(F.col(ingest), F.col(time_col))
 
 
-def _start(df_writer, checkpoint: str, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query. ``state_partitions`` sets the number of state-store partitions of a
-    stateful query (Spark takes the shuffle-partition setting at first start and keeps
-    it in the checkpoint); size it to the cores that run the stream."""
+def on_time(df: DataFrame, time_col: str) -> DataFrame:
+    """Rows with a time that arrived no later than the lateness limit after it."""
+    return df.filter(F.col(time_col).isNotNull() & (delay_us(time_col) <= LATENESS_US))
+
+
+def watermarked(df: DataFrame, time_col: str) -> DataFrame:
+    """Both times as instants (UTC reading), each with a watermark.
+
+    A query's watermark is the lowest of all its watermarks, so that of the arrivals holds
+    back the one of the event times when a reading is stamped in the future.
+    """
+    instants = df.withColumns({ARRIVAL: ntz_to_utc_instant(F.col("ingest_time")), EVENT: ntz_to_utc_instant(F.col(time_col))})
+    return instants.withWatermark(ARRIVAL, WATERMARK_DELAY).withWatermark(EVENT, WATERMARK_DELAY)
+
+
+def _start(df_writer, checkpoint: str, available_now: bool, settings: dict[str, str] | None = None) -> StreamingQuery:
+    """Start a query, with session settings that hold for this query alone."""
     w = df_writer.option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="0 seconds")
-    if state_partitions is None:
-        return w.start()
     spark = SparkSession.getActiveSession()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    previous = {key: spark.conf.get(key) for key in settings or {}}
     try:
+        for key, value in (settings or {}).items():
+            spark.conf.set(key, value)
         return w.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
+def pairing_settings(state_partitions: int | None) -> dict[str, str]:
+    """Settings of a query that pairs streams.
+
+    Two watermarks on one stream need the one-watermark mode of a query with a single
+    stateful operator. ``state_partitions`` sets the number of state-store partitions, which
+    the checkpoint keeps from the first start on; size it to the cores that run the stream.
+    """
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false", "spark.sql.streaming.multipleWatermarkPolicy": "min"}
+    return settings | ({"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
 
 
 def quarantine_stream(stream: DataFrame, time_col: str, measures: list[str], out: str, checkpoint: str,
@@ -78,46 +100,74 @@ def quarantine_stream(stream: DataFrame, time_col: str, measures: list[str], out
 
 
 def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str], out: str, checkpoint: str,
-                         available_now: bool = True, site: str = "site_id",
-                         state_partitions: int | None = None) -> StreamingQuery:
+                         available_now: bool = True, site: str = "site_id") -> StreamingQuery:
     """One row per (site, instant): the first arrival (smallest ingest time, ties to the
-    smallest measures, nulls first), late rows dropped.
+    smallest measures, nulls first), late rows dropped. Each key is written once.
 
-    A streaming aggregation keyed on the watermarked instant keeps one candidate per key
-    and releases it once the watermark passes; each micro-batch emits the keys it
-    improved (update mode), appended exactly once per batch.
+    Beside its progress the checkpoint keeps the keys written so far whose instant is still
+    open. A micro-batch reads the keys its predecessor left and writes its own to the other
+    of two folders, so a replayed batch finds what it found the first time.
     """
-    ranked = F.min(F.struct("ingest_time", *measures)).alias("__best")
-    agg = (
-        on_time(stream, time_col)
-        .groupBy(site, EVENT, time_col)
-        .agg(ranked)
-        .select(site, time_col, *[F.col(f"__best.{c}").alias(c) for c in measures], F.col("__best.ingest_time").alias("ingest_time"))
-    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
-
-    return _start(agg.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now,
-                  state_partitions)
+        spark = batch.sparkSession
+        best = on_time(batch, time_col).groupBy(site, time_col).agg(F.min(F.struct("ingest_time", *measures)).alias("b"))
+        first = best.select(site, time_col, *[F.col(f"b.{c}").alias(c) for c in measures], F.col("b.ingest_time").alias("ingest_time"))
+        keys = first.select(site, time_col)
+        if batch_id:
+            known = spark.read.schema(keys.schema).parquet(f"{checkpoint}/open-keys/{(batch_id - 1) % 2}")
+            same = first[site].eqNullSafe(known[site]) & (first[time_col] == known[time_col])
+            first = first.join(known, same, "left_anti")
+        write_batch(first, out, batch_id)
+        written = spark.read.schema(keys.schema).parquet(f"{out}/{BATCH}={batch_id}")
+        if batch_id:
+            earliest = batch.agg(F.min("ingest_time").alias("earliest"))
+            # One row: the arrival before which no later batch begins.
+            still = known.join(F.broadcast(earliest), micros_between(F.col("earliest"), F.col(time_col)) <= LATENESS_US, "left_semi")
+            written = written.unionByName(still)
+        written.write.mode("overwrite").parquet(f"{checkpoint}/open-keys/{batch_id % 2}")
+
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def late_rows_stream(stream: DataFrame, time_col: str, out: str, checkpoint: str, available_now: bool = True,
+                     site: str = "site_id") -> StreamingQuery:
+    """Count arrivals and late rows per site and clock hour of arrival, for ``late_rows``."""
+    arrived = F.col("ingest_time")
+    hour = arrived - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(arrived), F.date_part(F.lit("SECOND"), arrived))
+    late = F.when(F.col("delay") > LATENESS_US, F.col("delay"))
+    timed = stream.filter(F.col(time_col).isNotNull() & arrived.isNotNull())
+    delays = timed.select(site, hour.alias("arrival_hour"), delay_us(time_col).alias("delay"))
 
-
-def first_arrivals(spark: SparkSession, out: str, time_col: str, measures: list[str], site: str = "site_id") -> DataFrame:
-    """The emitted first arrivals, one row per key (an improved key keeps its best emission)."""
-    emitted = read_batches(spark, out)
-    best = emitted.groupBy(site, time_col).agg(F.min(F.struct("ingest_time", *measures)).alias("b"))
-    return best.select(site, time_col, *[F.col(f"b.{c}").alias(c) for c in measures], F.col("b.ingest_time").alias("ingest_time"))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(site, "arrival_hour").agg(
+            F.count(F.lit(1)).alias("arrived_rows"), F.count(late).alias("late_rows"), F.max(late).alias("max_delay")
+        )
+        write_batch(counts, out, batch_id)
+
+    return _start(delays.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def late_rows(spark: SparkSession, out: str, site: str = "site_id") -> DataFrame:
+    """The report kept by ``late_rows_stream`` so far: hours of arrival with a late row, with
+    all timed arrivals, the late ones and the longest delay in seconds."""
+    return (
+        read_batches(spark, out)
+        .groupBy(site, "arrival_hour")
+        .agg(F.sum("arrived_rows").alias("arrived_rows"), F.sum("late_rows").alias("late_rows"), (F.max("max_delay") / 1e6).alias("max_delay_seconds"))
+        .filter("late_rows > 0")
+    )
 
 
 def paired_stream(narrow: DataFrame, wide: DataFrame, site: str = "site_id") -> DataFrame:
     """Stream-stream inner pairing on site and exact instant, late rows dropped.
 
-    Both inputs carry a watermark on their event time and the instants are join keys,
-    so Spark releases a key's buffered rows once both watermarks pass it; each pair is
-    emitted once, whichever side arrives first.
+    The instants are join keys, so Spark releases a key's buffered rows once the arrivals
+    of both streams have passed it by the lateness limit; each pair is emitted once,
+    whichever side arrives first.
     """
-    n = on_time(narrow, NARROW_TIME).alias("n")
-    w = on_time(wide, WIDE_TIME).alias("w")
+    n = watermarked(on_time(narrow, NARROW_TIME), NARROW_TIME).alias("n")
+    w = watermarked(on_time(wide, WIDE_TIME), WIDE_TIME).alias("w")
     cond = (F.col(f"n.{site}") == F.col(f"w.{site}")) & (F.col(f"n.{EVENT}") == F.col(f"w.{EVENT}"))
     return n.join(w, cond, "inner")
 
@@ -131,20 +181,22 @@ def time_join_stream(narrow: DataFrame, wide: DataFrame, out: str, checkpoint: s
         *[F.col(f"w.{c}") for c in WIDE_MEASURES], F.col("w.ingest_time").alias("wide_ingest_time"),
     )
     return _start(pairs.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint,
-                  available_now, state_partitions)
+                  available_now, pairing_settings(state_partitions))
 
 
 def scoring_stream(narrow: DataFrame, wide: DataFrame, narrow_model: ScalerModel, wide_model: ScalerModel,
                    out: str, checkpoint: str, available_now: bool = True,
                    state_partitions: int | None = None) -> StreamingQuery:
-    """Readings scaled with frozen models, given their six features and paired; the feature
-    table columns appended to a Parquet table. The models are never refitted."""
-    w = scored_series(wide, WIDE_MEASURES, WIDE_FEATURES, wide_model)
-    n = scored_series(narrow, NARROW_MEASURES, NARROW_FEATURES, narrow_model)
-    n_cols = NARROW_MEASURES + [NARROW_TIME] + scaled(NARROW_MEASURES) + NARROW_FEATURE_NAMES
-    w_cols = WIDE_MEASURES + [WIDE_TIME] + scaled(WIDE_MEASURES) + WIDE_FEATURE_NAMES
-    pairs = paired_stream(n, w).select(
-        F.col("n.site_id").alias("site_id"), *[F.col(f"n.{c}") for c in n_cols], *[F.col(f"w.{c}") for c in w_cols]
+    """Paired readings scaled with frozen models and given their six features; the feature
+    table columns appended to a Parquet table. The models are never refitted. Scaling follows
+    the pairing, so the buffered rows hold no derived columns."""
+    pairs = paired_stream(narrow, wide).select(
+        F.col("n.site_id").alias("site_id"), *[F.col(f"n.{c}") for c in [*NARROW_MEASURES, NARROW_TIME]],
+        *[F.col(f"w.{c}") for c in [*WIDE_MEASURES, WIDE_TIME]],
     )
-    return _start(pairs.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint,
-                  available_now, state_partitions)
+    table = scored_pairs(pairs, wide_model, narrow_model).select(
+        "site_id", *NARROW_MEASURES, NARROW_TIME, *scaled(NARROW_MEASURES), *NARROW_FEATURE_NAMES,
+        *WIDE_MEASURES, WIDE_TIME, *scaled(WIDE_MEASURES), *WIDE_FEATURE_NAMES,
+    )
+    return _start(table.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint,
+                  available_now, pairing_settings(state_partitions))
