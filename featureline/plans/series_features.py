@@ -31,7 +31,7 @@ from featureline.operators.scaling import ScalerModel
 from featureline.sinks.files import write_chunks, write_csv, write_parquet
 from featureline.sources.files import read_csv, read_parquet, read_table
 from featureline.sources.schemas import NARROW_SCHEMA, WIDE_SCHEMA
-from featureline.workspace import fresh_dir, materialize, table_path
+from featureline.workspace import Scratch, fresh_dir, table_path
 
 WIDE_FEATURE_NAMES = list(WIDE_FEATURES)
 NARROW_FEATURE_NAMES = list(NARROW_FEATURES)
@@ -152,6 +152,23 @@ def run_feature_job(
         write_parquet(out, output_path, compression)
 
 
+def run_chunk_job(spark: SparkSession, wide_path: str, narrow_path: str, output_path: str, fmt: str = "parquet", chunks: int = 16) -> None:
+    """Read both series, keep the latest row per site and instant, scale by z-score, derive
+    the features and write ``chunks`` CSV files in time order, each in its own folder."""
+    def read(path: str, schema: T.StructType) -> DataFrame:
+        return read_csv(spark, path, schema) if fmt == "csv" else read_parquet(spark, path, schema)
+
+    with Scratch(spark, "chunk-job") as scratch:
+        # Each reduced table feeds its fit and the output: write it once instead of
+        # recomputing the per-key reduction for each.
+        table = zscore_chunked_features(
+            scratch.materialize(latest_per_instant(read(wide_path, WIDE_SCHEMA), WIDE_TIME, WIDE_MEASURES), "wide-latest"),
+            scratch.materialize(latest_per_instant(read(narrow_path, NARROW_SCHEMA), NARROW_TIME, NARROW_MEASURES), "narrow-latest"),
+            chunks,
+        )
+        write_chunks(table, output_path, "chunk", ["position"])
+
+
 def feature_table_schema(dtype: str = "double"):
     """Declared schema of the feature table, used to read CSV output back."""
     scaled_type = T.FloatType() if dtype == "float" else T.DoubleType()
@@ -241,15 +258,8 @@ def latest_per_instant(df: DataFrame, time_col: str, measures: list[str]) -> Dat
 def series_features_zscore_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Centred variant: inputs reduced to their latest row per key, z-score scaling, one
     key column, and rows cut into at most 16 numbered CSV chunks in time order."""
-    wide, narrow = _inputs(spark, folder)
-    # Each reduced table feeds its fit and the output: write it once instead of
-    # recomputing the per-key reduction for each.
-    table = zscore_chunked_features(
-        materialize(latest_per_instant(wide, WIDE_TIME, WIDE_MEASURES), "wide-latest"),
-        materialize(latest_per_instant(narrow, NARROW_TIME, NARROW_MEASURES), "narrow-latest"),
-    )
     out = fresh_dir(spark, "series_features_zscore_chunks")
-    write_chunks(table, out, "chunk", ["position"])
+    run_chunk_job(spark, table_path(folder, "wide_readings"), table_path(folder, "narrow_readings"), out)
     schema = chunked_table_schema()
     back = read_csv(spark, out, schema)
     return back.select("chunk", *[c for c in schema.fieldNames() if c != "position"]).orderBy("event_time", SITE)
