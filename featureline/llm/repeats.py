@@ -84,8 +84,12 @@ def index_fragments(pieces: DataFrame, minimum: int) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def search() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(held).combine_chunks()
+            table = pa.Table.from_batches(held)
             held.clear()
+            # Pairs of one anchor share blocks; a fragment that came with several counts once.
+            known = np.stack([table["anchor"].to_numpy(), table["content"].to_numpy()], 1)
+            once = np.sort(np.unique(known, axis=0, return_index=True)[1])
+            table = table.take(pa.array(once)).combine_chunks()
             raw, at = text_bytes(table["bytes"].chunk(0))
             sizes = np.diff(at)
             weight = np.repeat(table["copies"].to_numpy(), sizes)
