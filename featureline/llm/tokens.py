@@ -3,14 +3,15 @@
 Counting tokens is far dearer than hashing text, and corpora repeat themselves. Each text is
 reduced to a digest; digests found in the cache take their stored count, and of the others
 every distinct text is encoded once and its count appended to the cache, for this run and
-for later ones. A cache row also names the digest of the tokenizer file, so counts of
-different tokenizers or versions never mix.
+for later ones. A cache row also names the digest of the tokenizer file and the
+version of the counting, so counts of different tokenizers or versions never mix.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,11 @@ from featureline.llm.batches import slices
 CACHE_SCHEMA = "content string, tokenizer string, n_tokens long"
 #: Words whose counts a Python worker remembers; the memory is emptied when it is full.
 REMEMBERED_WORDS = 1_000_000
+#: Part of the tokenizer's name in the cache; raised when counts change, so that older ones are not used.
+COUNTING = 2
+#: str.split() takes these for white space, tokenizers do not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"[\S{SEPARATORS}]+")
 
 _counters: dict[str, WordCounter] = {}
 
@@ -32,6 +38,11 @@ def file_digest(path: str) -> str:
         return hashlib.file_digest(f, "sha256").hexdigest()
 
 
+def split_words(text: str) -> list[str]:
+    """The words between white space as tokenizers know it."""
+    return WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 class WordCounter:
     """Counts the tokens of texts, encoding each different word once.
 
@@ -49,7 +60,7 @@ class WordCounter:
         self.counts: dict[str, int] = {}
 
     def count(self, texts: list[str]) -> list[int]:
-        words = [t.split() for t in texts]
+        words = [split_words(t) for t in texts]
         if len(self.counts) > REMEMBERED_WORDS:
             self.counts.clear()
         known = self.counts
@@ -81,8 +92,9 @@ class TextCounter(WordCounter):
 def drops_white_space(path: str) -> bool:
     """Whether the tokenizer of a .json file treats white space as nothing but a separator."""
     counter = TextCounter(path)
-    apart, together = counter.count(["a \n\t b", "a b"]), counter.count(["a", "b", " ", "\n"])
-    return apart[0] == apart[1] == together[0] + together[1] and together[2] == together[3] == 0
+    spaces = [c for c in map(chr, range(0x3001)) if not WORD.match(c)]
+    apart = counter.count([f"a{c}b" for c in spaces] + ["a \n\t b"])
+    return not any(counter.count(spaces)) and set(apart) == {sum(counter.count(["a", "b"]))}
 
 
 def counter_for(path: str):
@@ -114,7 +126,7 @@ def token_counts(
     text under other identifiers are encoded once; a row repeated exactly is encoded again,
     which costs time but changes nothing. A null identifier is an identifier like any other.
     """
-    version = file_digest(tokenizer)
+    version = f"{file_digest(tokenizer)}-{COUNTING}"
     text = F.coalesce(F.col(text_col), F.lit(""))
     digest = F.sha2(text, 256)
     keyed = docs.select(F.col(id_col).alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), digest.alias("content"))
