@@ -9,8 +9,9 @@
 3. Each vector is searched for in its shards: greedily from the medoid to its surroundings,
    then over every edge that stays within the range. Cosines are computed in double precision
    and only pairs that reach the threshold are links.
-4. The links of a sample of vectors are compared with a comparison against all rows. If too
-   few were found, the search is repeated with more overlap.
+4. For a sample of vectors that have links, the links found are held against a comparison
+   with all rows. If too few were found, the search is repeated with more overlap, and in the
+   end all vectors are compared with each other.
 """
 
 from __future__ import annotations
@@ -32,8 +33,11 @@ MAX_PIVOTS = 65_536
 DEGREE = 24
 BEAM = 32
 SLACK = 1.2
+#: Vectors with links whose links are verified, and vectors looked through at once to find them.
 AUDITED = 256
+SAMPLED = 4_096
 RECALL = 0.98
+MOST_OVERLAP = 24
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -220,28 +224,78 @@ def find_links(distinct: DataFrame, threshold: float, overlap: int) -> DataFrame
     return materialize(searched.groupBy("pair").applyInArrow(search, "a long, b long").distinct(), "vector-links")
 
 
-def audit(distinct: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links of AUDITED sampled vectors that ``links`` holds."""
-    sample = distinct.select("vector", "key").orderBy(F.xxhash64(F.lit(13), "key")).limit(AUDITED).toArrow()
-    if not sample.num_rows:
-        return 1.0
-    x, keys = matrix(sample["vector"]), sample["key"].to_numpy()
+def compare_all(distinct: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b), a < b, from a comparison of every two vectors."""
+    blocks = block_pairs(distinct.select("key", "vector", F.lit(0).alias("all")), "all", F.xxhash64("key"), 2 * SHARD)
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(table: pa.Table) -> pa.Table:
+        key, x = table["key"].to_numpy(), matrix(table["vector"])
+        found = []
+        for at in range(0, len(x), 256):
+            q, n = np.nonzero(x[at : at + 256] @ x.T >= threshold)
+            a, b = key[at + q], key[n]
+            found.append(np.stack([a, b], 1)[a < b])
+        both = np.concatenate(found)
+        return pa.table({"a": both[:, 0], "b": both[:, 1]})
+
+    return materialize(blocks.select("pair", "key", "vector").groupBy("pair").applyInArrow(compare, "a long, b long").distinct(), "vector-links")
+
+
+def true_links(distinct: DataFrame, threshold: float) -> DataFrame:
+    """All links (of, other) of AUDITED sampled vectors that have any, or of all that have."""
+
+    def near(batch: pa.RecordBatch, x: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in the sample, and the keys of other vectors near them."""
+        for at in range(0, batch.num_rows, 256):
+            part = batch.slice(at, 256)
+            key = part.column(0).to_numpy()
+            row, q = np.nonzero(matrix(part.column(1)) @ x.T >= threshold)
+            other = key[row] != keys[q]
+            yield q[other], key[row[other]]
+
+    rows, order = distinct.select("key", "vector"), F.xxhash64(F.lit(13), "key")
+    parts = max(1, -(-distinct.count() // SAMPLED))
+    chosen, count = [], 0
+    for part in range(parts):
+        sample = rows.where(F.pmod(order, F.lit(parts)) == part).toArrow()
+        if not sample.num_rows:
+            continue
+        x, keys = matrix(sample["vector"]), sample["key"].to_numpy()
+
+        def have_links(batches: Iterator[pa.RecordBatch], x: np.ndarray = x, keys: np.ndarray = keys) -> Iterator[pa.RecordBatch]:
+            linked = np.zeros(len(keys), bool)
+            for batch in batches:
+                for q, _ in near(batch, x, keys):
+                    linked[q] = True
+            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(linked))], names=["place"])
+
+        places = np.sort(rows.mapInArrow(have_links, "place long").distinct().toArrow()["place"].to_numpy())[: AUDITED - count]
+        chosen.append((x[places], keys[places]))
+        count += len(places)
+        if count >= AUDITED:
+            break
+    if not count:
+        return distinct.select(F.col("key").alias("of"), F.col("key").alias("other")).limit(0)
+    x, keys = (np.concatenate(side) for side in zip(*chosen))
+
+    def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                key = batch.column(0).to_numpy()
-                row, q = np.nonzero(matrix(batch.column(1)) @ x.T >= threshold)
-                a, b = key[row], keys[q]
-                yield pa.RecordBatch.from_arrays([pa.array(v[a != b]) for v in (np.minimum(a, b), np.maximum(a, b))], names=["a", "b"])
+            for q, other in near(batch, x, keys):
+                yield pa.RecordBatch.from_arrays([pa.array(keys[q]), pa.array(other)], names=["of", "other"])
 
-    true = distinct.select("key", "vector").mapInArrow(compare, "a long, b long").distinct()
-    found, total = true.join(links.withColumn("hit", F.lit(1)), ["a", "b"], "left").agg(F.count("hit"), F.count(F.lit(1))).first()
-    return found / total if total else 1.0
+    return materialize(rows.mapInArrow(list_links, "of long, other long"), "true-links")
+
+
+def recall(true: DataFrame, links: DataFrame) -> float:
+    """Share of a vector's true links that ``links`` holds, on average over the vectors."""
+    pairs = true.select("of", F.least("of", "other").alias("a"), F.greatest("of", "other").alias("b"))
+    each = pairs.join(links.withColumn("hit", F.lit(1)), ["a", "b"], "left").groupBy("of").agg((F.count("hit") / F.count(F.lit(1))).alias("share"))
+    share = each.agg(F.avg("share")).first()[0]
+    return 1.0 if share is None else share
 
 
 def near_duplicates(
-    vectors: DataFrame, threshold: float = 0.95, overlap: int = 3, id_col: str = "vec_id", vector_col: str = "embedding"
+    vectors: DataFrame, threshold: float = 0.95, overlap: int = 6, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
     """One row per vector: id, n_links, component_id, kept.
 
@@ -252,11 +306,14 @@ def near_duplicates(
     links of each other. All vectors must have one length.
     """
     distinct = materialize(usable(vectors, id_col, vector_col), "distinct-vectors")
-    while True:
-        links = find_links(distinct, threshold, overlap) if distinct.count() else distinct.select(F.col("key").alias("a"), F.col("key").alias("b"))
-        if audit(distinct, links, threshold) >= RECALL or overlap >= 24:
-            break
+    true = true_links(distinct, threshold)
+    links = find_links(distinct, threshold, overlap) if distinct.count() else distinct.select(F.col("key").alias("a"), F.col("key").alias("b"))
+    while recall(true, links) < RECALL:
         overlap *= 2
+        if overlap > MOST_OVERLAP:
+            links = compare_all(distinct, threshold)
+            break
+        links = find_links(distinct, threshold, overlap)
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     copies = distinct.select("key", "copies")
     degree = ends.join(copies, F.col("b") == F.col("key")).groupBy("a").agg(F.sum("copies").alias("others"))
