@@ -77,9 +77,12 @@ def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
 
 
-def word_hashes(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, case-folded in ASCII, and each text's first word."""
-    inside = ~WHITE[raw]
+def word_hashes(raw: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, case-folded in ASCII, and each text's first word.
+
+    ``between`` marks the bytes that separate words.
+    """
+    inside = ~between[raw]
     before = np.zeros(len(raw), bool)
     before[1:] = inside[:-1]
     edges = offsets[(offsets > 0) & (offsets < len(raw))]

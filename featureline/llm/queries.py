@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureline.llm import exact, jaccard, mixing, packing, personal, quality, repeats, secret_scan, spans, tokens, vectors
+from featureline.llm import (
+    exact, jaccard, mixing, packing, personal, pieces, quality, repeats, search, secret_scan, spans, tokens, vectors, whitening,
+)
 from featureline.workspace import fresh_dir, table_path
 
 #: Sources in code-point order take these weights in turn.
@@ -136,3 +138,24 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 16 strongest whitened components of every embedding."""
+    return whitening.whiten(spark.read.parquet(table_path(folder, "embeddings")), components=16)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return search.ranked_search(documents(spark, folder), items, top=10).select("item_id", "rank", "doc_id", "score")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's sentencepiece ids and of the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_pieces(documents(spark, folder), model).select(
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+    )
+    return pieces.decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
