@@ -25,6 +25,8 @@ from featureline.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_RANGE = 20_000
+#: Sources whose budgets every task may hold.
+MOST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -101,10 +103,15 @@ def mixing_plan(measured: DataFrame, weights: Sequence[float], share: float, pas
         F.col("source").alias("cut_source"), F.col("draw").alias("cut_draw"),
         F.floor((F.col("rest") - F.col("start")) / F.col("ties")).alias("cut_words"),
     )
-    return budgets.join(cuts, budgets["source"].eqNullSafe(cuts["cut_source"]), "left").select(
-        "source", "source_size", "target", "whole",
-        F.coalesce("cut_draw", F.lit(-1)).alias("cut_draw"), F.coalesce("cut_words", F.lit(0)).alias("cut_words"),
+    plan = materialize(
+        budgets.join(cuts, budgets["source"].eqNullSafe(cuts["cut_source"]), "left").select(
+            "source", "source_size", "target", "whole",
+            F.coalesce("cut_draw", F.lit(-1)).alias("cut_draw"), F.coalesce("cut_words", F.lit(0)).alias("cut_words"),
+        ),
+        "mixing-plan",
     )
+    # Written and counted, a short plan can go to every task, so no document moves to its source.
+    return F.broadcast(plan) if plan.count() <= MOST_SOURCES else plan
 
 
 def words_taken(size: Column, draw: Column) -> Column:

@@ -3,11 +3,13 @@
 Documents become runs of token ids, each closed by an end id. A run is routed by length:
 
 * whole windows are cut off first and each fills a sequence of its own;
-* the remainder goes to the tier of the smallest power-of-two context that holds it;
-* the longest remainders open windows, and each gap is filled from the shorter tiers, the
-  longest piece that fits first; a piece is cut only where it closes a gap exactly;
-* what is left when no more windows can be filled goes to the shorter contexts, cut at
-  powers of two, which need no padding.
+* the remainder goes to the tier of the smallest context that holds it: the window, a half
+  or a quarter of it;
+* each tier, the longest context first, is packed for itself: its longest piece opens a
+  sequence, and the gap is filled with the longest pieces that fit, which mostly come from
+  the shorter tiers; a piece is cut only where it closes a gap exactly;
+* what is too little for one more sequence of a tier goes one tier down, and what is left in
+  the end fills sequences of smaller powers of two.
 
 Finished sequences are dealt to step groups so that the groups of a context length cost
 about the same attention work (the sum of squared piece lengths).
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-from bisect import bisect_right, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,68 +40,97 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str):
-    """A function from text to an array of ids, for a .json or .tiktoken vocabulary file."""
-    if path.endswith(".tiktoken"):
-        import tiktoken
-
-        with open(path, "rb") as f:
-            ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, f)}
-        end = "<|endoftext|>"
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={end: len(ranks)})
-        return lambda text: encoding.encode_to_numpy(text, allowed_special={end}, disallowed_special=())
+def encoder(path: str, ranks: str | None = None):
+    """A function from text to an array of ids, for a .json vocabulary file.
+
+    ``ranks`` names the same vocabulary as a .tiktoken file, which is encoded several times
+    faster. Its splitting fails on white space of about a million characters; such a text is
+    left to the .json file.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    slow = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    if ranks is None:
+        return slow
+    import tiktoken
+
+    with open(ranks, "rb") as f:
+        table = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, f)}
+    special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=table, special_tokens=special)
+
+    def fast(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return slow(text)
 
+    return fast
 
-def pack_lengths(lengths: list[int], window: int) -> list[list[tuple[int, int, int]]]:
+
+def take_piece(pools: list[list[tuple[int, int, int]]], gap: int) -> tuple[int, int, int]:
+    """Take the longest piece of at most ``gap`` from sorted pools, or as much of a longer one.
+
+    A piece that fills less than half of the gap is left where a longer one can close it.
+    """
+    fitting, longer = [], []
+    for pool in pools:
+        at = bisect_right(pool, (gap, float("inf"), 0))
+        if at:
+            fitting.append((pool[at - 1], pool))
+        if at < len(pool):
+            longer.append((pool[at], pool))
+    piece, pool = max(fitting, default=(None, None), key=lambda x: x[0])
+    if piece and (piece[0] * 2 >= gap or not longer):
+        del pool[bisect_left(pool, piece)]
+        return piece
+    piece, pool = min(longer, key=lambda x: x[0])
+    del pool[bisect_left(pool, piece)]
+    length, doc, start = piece
+    # What is left of a cut piece stays in its pool, whatever its length.
+    insort(pool, (length - gap, doc, start + gap))
+    return gap, doc, start
+
+
+def pack_lengths(lengths: list[int], window: int, tiers: int = 3) -> list[list[tuple[int, int, int]]]:
     """Sequences of pieces (document, start, length) that cover documents of these lengths.
 
     Every sequence is full or has a power-of-two length, so padding to the window is needed
     nowhere. The order of equal lengths is fixed, so a repeated task packs the same way.
     """
-    sequences, rest = [], []
+    contexts = [window >> i for i in range(tiers) if window >> i]
+    pools: list[list[tuple[int, int, int]]] = [[] for _ in contexts]
+    sequences = []
     for doc, n in enumerate(lengths):
         whole = n - n % window
         sequences += [[(doc, at, window)] for at in range(0, whole, window)]
         if n > whole:
-            insort(rest, (n - whole, doc, whole))
-    while rest:
-        if sum_at_most(rest, window):
-            break
-        length, doc, start = rest.pop()
-        sequence, gap = [(doc, start, length)], window - length
-        while gap:
-            at = bisect_right(rest, (gap, float("inf"), 0)) - 1
-            if at >= 0:
-                length, doc, start = rest.pop(at)
-                if length < gap and length < gap // 2 and rest and rest[-1][0] > gap:
-                    # Only crumbs fit: cut one longer piece instead of using many.
-                    insort(rest, (length, doc, start))
-                    at = -1
-            if at < 0:
-                at = bisect_right(rest, (gap, float("inf"), 0))
-                length, doc, start = rest.pop(at)
-                insort(rest, (length - gap, doc, start + gap))
-                length = gap
-            sequence.append((doc, start, length))
-            gap -= length
-        sequences.append(sequence)
-    return sequences + short_sequences(rest)
-
-
-def sum_at_most(rest: list[tuple[int, int, int]], window: int) -> bool:
-    """Whether the remaining pieces together fall short of one window."""
-    total = 0
-    for length, _, _ in reversed(rest):
-        total += length
-        if total >= window:
-            return False
-    return True
+            pools[max(i for i, c in enumerate(contexts) if n - whole <= c)].append((n - whole, doc, whole))
+    for pool in pools:
+        pool.sort()
+    for tier, context in enumerate(contexts):
+        left = sum(length for pool in pools[tier:] for length, _, _ in pool)
+        while pools[tier] and left >= context:
+            length, doc, start = pools[tier].pop()
+            sequence, gap = [(doc, start, length)], context - length
+            while gap:
+                length, doc, start = take_piece(pools[tier:], gap)
+                sequence.append((doc, start, length))
+                gap -= length
+            sequences.append(sequence)
+            left -= context
+        if tier + 1 < len(contexts):
+            below = contexts[tier + 1]
+            for length, doc, start in pools[tier]:
+                if length >= below:
+                    sequences.append([(doc, start, below)])
+                    length, start = length - below, start + below
+                if length:
+                    insort(pools[tier + 1], (length, doc, start))
+    return sequences + short_sequences(pools[-1])
 
 
 def short_sequences(rest: list[tuple[int, int, int]]) -> list[list[tuple[int, int, int]]]:
@@ -147,6 +178,7 @@ PIECES = "row long, start long, length long, ids binary, doc_tokens long, sequen
 def pack_documents(
     docs: DataFrame,
     tokenizer: str,
+    ranks: str | None = None,
     window: int = 1024,
     end_id: int = 0,
     group_size: int = 64,
@@ -160,7 +192,8 @@ def pack_documents(
     sequence follow each other by ``offset`` and fill its ``context`` (the window or a
     smaller power of two) completely. ``window`` must be a power of two. Null and empty
     texts consist of the end id alone. Repeated rows and null identifiers are packed like
-    any other row. ``tokenizer`` is the path of a vocabulary file that executors can read.
+    any other row. ``tokenizer`` is the path of a .json vocabulary file that executors can
+    read, ``ranks`` that of the same vocabulary in .tiktoken form, if there is one.
     """
     if window < 1 or window & (window - 1):
         raise ValueError(f"the window must be a power of two, not {window}")
@@ -169,7 +202,7 @@ def pack_documents(
     schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), *T._parse_datatype_string(PIECES).fields[1:]])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task = encoder(tokenizer), TaskContext.get().partitionId()
+        encode, task = encoder(tokenizer, ranks), TaskContext.get().partitionId()
         sequence_id = group_id = task << 33
         for part in slices(batches, slice_bytes):
             ids = [np.append(encode(t), end_id).astype("<u4") for t in part.column(1).to_pylist()]

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from featureline.llm.spans import Span, find_spans, outside
+from featureline.llm.spans import Span, apart_from, find_spans
 
 KINDS = ("email", "ip", "card", "phone")
 STATES = ("out", *(f"{part} {kind}" for kind in KINDS for part in ("first", "next")))
@@ -28,6 +28,9 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+DIGITS = str.maketrans("123456789", "000000000")
+#: Characters of the longest words whose scores are kept for the next time.
+LONGEST_REMEMBERED = 64
 EDGES = ".,;:!?\"'*$%&#|<>[]{}"
 
 #: Made-up lines with the personal data in them marked; the rest is ordinary text.
@@ -132,9 +135,11 @@ def pattern_spans(text: str) -> list[Span]:
 
 def shape(word: str) -> tuple[str, ...]:
     """Features of a word: its shape, the shape without repeats, and coarse traits."""
-    core = word.strip(EDGES)[:40]
-    digits = sum(c in "0123456789" for c in core)
+    core = word.strip(EDGES)
+    digits = sum(map(core.count, "0123456789"))
     full = re.sub("[0-9]", "0", re.sub(r"[^\W0-9_]+", "a", core))
+    # What goes on repeating says no more after twenty times.
+    full = re.sub(r"(.)\1{20,}", lambda m: m[1] * 20, full)
     runs = re.sub("0+", "0", full)
     alternating = runs.count("0a") > 1
     return (
@@ -172,12 +177,15 @@ class LabelField:
 
     def part(self, place: str, word: str) -> np.ndarray:
         """What a word adds to the state scores at, before or after its own place."""
-        key = (place, "".join("0" if c in "0123456789" else c for c in word[:64]))
+        key = (place, word.translate(DIGITS))
         if key not in self.known:
+            ids = [self.features[f] for x in shape(word) if (f := f"{place} {x}") in self.features]
+            score = self.weights[ids].sum(0)
+            if len(word) > LONGEST_REMEMBERED:
+                return score
             if len(self.known) > 200_000:
                 self.known.clear()
-            ids = [self.features[f] for x in shape(word) if (f := f"{place} {x}") in self.features]
-            self.known[key] = self.weights[ids].sum(0)
+            self.known[key] = score
         return self.known[key]
 
     def emissions(self, words: list[str]) -> np.ndarray:
@@ -320,7 +328,7 @@ def personal_data(docs: DataFrame, field: LabelField | None = None, id_col: str
         result = []
         for text, more in zip(texts, field_spans(field, texts)):
             base = pattern_spans(text)
-            result.append(base + [s for s in more if outside(s[1:3], base)])
+            result.append(base + apart_from(more, base))
         return result
 
     return find_spans(docs, finder, KINDS, id_col, text_col)

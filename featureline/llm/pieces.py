@@ -15,9 +15,9 @@ then independent, and each different word is encoded once and remembered.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ from featureline.llm.batches import slices
 SPACE = "▁"
 WORD = re.compile(" *[^ ]+| +$")
 #: Words whose ids a Python worker remembers, and the longest of them in characters.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 BYTE_PAIR = 2  # the model type of byte-pair encodings
 
@@ -129,35 +129,35 @@ class PieceEncoder:
         # Pieces of single bytes are written <0x00> to <0xFF>.
         self.sizes = np.array([1 if p.type == p.BYTE else len(p.piece.replace(SPACE, " ").encode()) for p in proto.pieces])
         self.unknown = self.model.unk_id()
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, texts: list[str]) -> list[list[int]]:
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of normalised texts."""
         if not self.by_word:
-            return self.plain.encode(texts, num_threads=1)
+            yield from (np.array(ids, np.int32) for ids in self.plain.encode(texts, num_threads=1))
+            return
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         split, known = [WORD.findall(t) for t in texts], self.known
         new = list({w for words in split for w in words if w not in known})
-        found = dict(zip(new, self.plain.encode(new, num_threads=1))) if new else {}
-        known.update(found)
-        result = [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
-        for word in found:
+        known.update((w, array("i", ids).tobytes()) for w, ids in zip(new, self.plain.encode(new, num_threads=1)))
+        for words in split:
+            yield np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32)
+        for word in new:
             if len(word) > LONGEST_REMEMBERED:
                 del known[word]
-        return result
 
-    def lengths(self, text: str, ids: list[int]) -> np.ndarray:
+    def lengths(self, text: str, ids: np.ndarray) -> np.ndarray:
         """Normalised bytes that each piece covers. An unknown piece covers what the library says."""
-        if self.unknown in ids:
+        if (ids == self.unknown).any():
             return np.array([len(p.replace(SPACE, " ").encode()) for p in self.plain.encode(text, out_type=str)], np.int64)
-        return self.sizes[np.array(ids, np.int64)]
+        return self.sizes[ids]
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], np.ndarray]]:
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text its ids, and the byte of the source behind each piece's last."""
         normal = [self.normalise(t) for t in texts]
         for (text, source), ids in zip(normal, self.ids([t for t, _ in normal])):
-            yield ids, source[np.cumsum(self.lengths(text, ids))] if ids else np.zeros(0, np.int64)
+            yield ids, source[np.cumsum(self.lengths(text, ids))]
 
 
 @lru_cache(maxsize=2)
@@ -165,48 +165,48 @@ def encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = 2_000_000) -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model: str, decode: bool = False, id_col: str = "doc_id", text_col: str = "text", slice_bytes: int = 1_000_000
+) -> DataFrame:
     """One row per document: id, ``ids`` (as the library gives them) and ``ends``.
 
     The pieces cover the text's UTF-8 bytes without gaps: piece i reaches from ``ends[i-1]``
     (0 for the first) up to, not including, ``ends[i]``. Characters that normalisation drops
     belong to a piece beside them. A piece that stands for the added space at the start of a
-    text covers no bytes. No begin or end ids are added. Null and empty texts have no pieces.
-    Repeated rows and null identifiers are encoded like any other row; other columns of
-    ``docs`` play no part. ``model`` is the path of a file that every executor can read.
+    text covers no bytes. No begin or end ids are added. With ``decode``, a column ``decoded``
+    holds the text that the ids stand for, to see what a model's normalisation loses.
+
+    Null and empty texts have no pieces. Repeated rows and null identifiers are encoded like
+    any other row; other columns of ``docs`` play no part. ``model`` is the path of a file
+    that every executor can read.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    schema = T.StructType([rows.schema["id"], *T._parse_datatype_string("ids array<int>, ends array<long>").fields])
+    columns = ["ids", "ends", *(["decoded"] if decode else [])]
+    schema = T.StructType([rows.schema["id"], *T._parse_datatype_string("ids array<int>, ends array<long>, decoded string").fields[: len(columns)]])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder(model)
         for part in slices(batches, slice_bytes):
-            found = list(encoder(model).encode(part.column(1).to_pylist()))
-            at = pa.array(np.cumsum([0, *(len(ids) for ids, _ in found)]), pa.int32())
-            ids = pa.array(np.fromiter(chain.from_iterable(ids for ids, _ in found), np.int32))
-            ends = pa.array(np.concatenate([ends for _, ends in found]))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(at, ids), pa.ListArray.from_arrays(at, ends)], names=["id", "ids", "ends"]
-            )
-
-    return rows.mapInArrow(encode, schema).select(F.col("id").alias(id_col), "ids", "ends")
+            ids, ends = zip(*own.encode(part.column(1).to_pylist()))
+            at = pa.array(np.cumsum([0, *map(len, ids)]), pa.int32())
+            values = [pa.ListArray.from_arrays(at, pa.array(np.concatenate(v))) for v in (ids, ends)]
+            if decode:
+                values.append(pa.array(own.model.decode([x.tolist() for x in ids], num_threads=1), pa.string()))
+            yield pa.RecordBatch.from_arrays([part.column(0), *values], names=schema.names)
 
+    return rows.mapInArrow(encode, schema).select(F.col("id").alias(id_col), *columns)
 
-def decode_pieces(encoded: DataFrame, model: str, ids_col: str = "ids", output: str = "decoded") -> DataFrame:
-    """The rows of ``encoded`` with the text of their ids as a last column.
 
-    Null ids give an empty text, like no ids.
-    """
-    rows = encoded.select(F.coalesce(F.col(ids_col).cast("array<int>"), F.array().cast("array<int>")), "*").toDF(
-        *[str(i) for i in range(len(encoded.columns) + 1)]
-    )
-    names = rows.columns[1:]
-    schema = T.StructType([*[rows.schema[n] for n in names], T.StructField("decoded", T.StringType())])
+def decode_pieces(encoded: DataFrame, model: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
+    """One row per row of ids: id and the ``decoded`` text. Null ids stand for no text."""
+    rows = encoded.select(F.col(id_col).alias("id"), F.coalesce(F.col(ids_col), F.array()).cast("array<int>").alias("ids"))
+    schema = T.StructType([rows.schema["id"], T.StructField("decoded", T.StringType())])
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                texts = encoder(model).model.decode(part.column(0).to_pylist(), num_threads=1)
-                yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(texts, pa.string())], names=schema.names)
+                texts = encoder(model).model.decode(part.column(1).to_pylist(), num_threads=1)
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.string())], names=schema.names)
 
-    return rows.mapInArrow(decode, schema).toDF(*encoded.columns, output)
+    return rows.mapInArrow(decode, schema).select(F.col("id").alias(id_col), "decoded")

@@ -1,10 +1,11 @@
 """Quality classifier: a support vector machine on naive Bayes features.
 
-A text is described by which pairs of adjacent bytes it contains, and by whether some word
-stands three times in a row, a trigram of words that no vocabulary needs. Each n-gram is scaled by the log
-ratio of its frequency in good and in bad texts, so telling n-grams weigh more before the
-fit begins. A linear hinge-loss model is then fitted by dual coordinate descent. Scoring is
-one pass over the texts with the weights folded into one table of fixed size.
+A text is described by the n-grams in it: pairs of adjacent bytes, words and pairs of words
+by hash, and pairs of back references, which say how far back each of two neighbouring words
+stood last. The latter see repeated words and phrases whatever their vocabulary. Each n-gram
+is scaled by the log ratio of its frequency in good and in bad texts, so telling n-grams
+weigh more before the fit begins. A linear hinge-loss model is then fitted by dual coordinate
+descent. Scoring is one pass over the texts with the weights folded into one table of fixed size.
 """
 
 from __future__ import annotations
@@ -18,24 +19,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from featureline.llm.batches import slices, text_bytes, word_hashes
+from featureline.llm.batches import mixed, slices, text_bytes, word_hashes
 
-#: One place for each pair of bytes, and one for a word repeated three times in a row.
-PAIRS = 1 << 16
-FEATURES = PAIRS + 1
+#: Places for pairs of bytes, for words and pairs of words, and for pairs of back references.
+PAIRS, WORDS, FURTHEST = 1 << 16, 1 << 18, 4
+FEATURES = PAIRS + WORDS + (FURTHEST + 1) ** 2
 #: Labelled texts per class that a model is fitted on, at most.
 SAMPLE_PER_CLASS = 4_000
 
 
 def ngrams(raw: np.ndarray, scratch: np.ndarray) -> np.ndarray:
     """The different n-grams of a text, as places. ``scratch`` has one element for each place."""
-    code = (raw[:-1].astype(np.int32) << 8) | raw[1:]
+    words, _ = word_hashes(raw, np.array([0, len(raw)]))
+    back = np.zeros(len(words), np.int64)
+    for distance in range(FURTHEST, 0, -1):
+        back[distance:][words[distance:] == words[:-distance]] = distance
+    both = mixed(words[:-1] * np.uint64(3) + words[1:])
+    code = np.concatenate([
+        (raw[:-1].astype(np.int32) << 8) | raw[1:],
+        PAIRS + (np.concatenate([words, both]) & np.uint64(WORDS - 1)).astype(np.int32),
+        PAIRS + WORDS + back[:-1] * (FURTHEST + 1) + back[1:],
+    ])
     order = np.arange(len(code), dtype=np.int32)
     scratch[code] = order
-    found = code[scratch[code] == order]
-    words, _ = word_hashes(raw, np.array([0, len(raw)]))
-    again = words[1:] == words[:-1]
-    return np.append(found, PAIRS) if (again[1:] & again[:-1]).any() else found
+    return code[scratch[code] == order]
 
 
 @dataclass
@@ -55,12 +62,20 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.array(margins, float), -30, 30)))
 
 
-def fit(texts: list[bytes], good: np.ndarray, c: float = 5.0, passes: int = 30, smoothing: float = 1.0) -> QualityModel:
-    """Fit on texts and whether each is good; both classes must occur."""
-    if good.all() or not good.any():
-        raise ValueError("the labelled texts must hold both classes")
+def fit(texts: list[bytes], good: np.ndarray) -> QualityModel:
+    """Fit on texts and whether each is good."""
     scratch = np.zeros(FEATURES, np.int32)
-    seen = [ngrams(np.frombuffer(t, np.uint8), scratch) for t in texts]
+    return fit_ngrams([ngrams(np.frombuffer(t, np.uint8), scratch) for t in texts], good)
+
+
+def fit_ngrams(seen: list[np.ndarray], good: np.ndarray, c: float = 5.0, passes: int = 30, smoothing: float = 1.0) -> QualityModel:
+    """Fit on the n-grams of texts and whether each text is good.
+
+    Texts of one class teach nothing about the other: every score is then 1 or 0 like the
+    labels, and 1 without any labels, so that nothing is rejected without a reason.
+    """
+    if good.all() or not good.any():
+        return QualityModel(np.zeros(FEATURES, np.float32), 15.0 if good.all() else -15.0, 2.0)
     counts = np.full((2, FEATURES), smoothing)
     for x, y in zip(seen, good):
         counts[int(y)][x] += 1
@@ -68,10 +83,10 @@ def fit(texts: list[bytes], good: np.ndarray, c: float = 5.0, passes: int = 30,
     values = [ratio[x] / np.sqrt(max(1, len(x))) for x in seen]
     squares = np.array([v @ v + 1 for v in values])
     side = np.where(good, 1.0, -1.0)
-    weights, bias, alpha = np.zeros(FEATURES), 0.0, np.zeros(len(texts))
+    weights, bias, alpha = np.zeros(FEATURES), 0.0, np.zeros(len(seen))
     order = np.random.default_rng(7)
     for _ in range(passes):
-        for i in order.permutation(len(texts)):
+        for i in order.permutation(len(seen)):
             gradient = side[i] * (weights[seen[i]] @ values[i] + bias) - 1
             step = min(max(alpha[i] - gradient / squares[i], 0.0), c) - alpha[i]
             if step:
@@ -84,12 +99,22 @@ def fit(texts: list[bytes], good: np.ndarray, c: float = 5.0, passes: int = 30,
 def learn(labelled: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> QualityModel:
     """Fit on at most ``per_class`` texts of each class of (id, text, good).
 
-    The sample is the same in every run. Rows with a null label are left out.
+    The sample is the same in every run. Rows with a null label are left out. Texts stay on
+    the executors; the fit gets the places of their n-grams.
     """
     order = F.xxhash64(F.lit(3), "id", "text")
     parts = [labelled.where(F.col("good") == good).orderBy(order).limit(per_class) for good in (True, False)]
-    rows = parts[0].unionByName(parts[1]).select("text", "good").collect()
-    return fit([(r["text"] or "").encode() for r in rows], np.array([r["good"] for r in rows], bool))
+    chosen = parts[0].unionByName(parts[1]).select("good", F.coalesce("text", F.lit("")).alias("text"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scratch = np.zeros(FEATURES, np.int32)
+        for part in slices(batches, 8_000_000):
+            raw, at = text_bytes(part.column(1))
+            seen = [ngrams(raw[a:b], scratch) for a, b in zip(at[:-1], at[1:])]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(seen, pa.list_(pa.int32()))], names=["good", "seen"])
+
+    rows = chosen.mapInArrow(describe, "good boolean, seen array<int>").toArrow()
+    return fit_ngrams([r.values.to_numpy() for r in rows["seen"]], rows["good"].to_numpy(zero_copy_only=False).astype(bool))
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

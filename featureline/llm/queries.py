@@ -71,7 +71,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def secrets_found(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of passwords, keys and tokens in every document."""
     docs = documents(spark, folder)
-    found = secret_scan.secret_spans(docs, secret_scan.learn(secret_scan.labelled_strings(docs)))
+    found = secret_scan.secret_spans(docs, secret_scan.learn(docs))
     return found.select(
         "doc_id",
         *[spans.count_of(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]],
@@ -112,7 +112,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as pieces of sequences of at most 1024 tokens."""
-    packed = packing.pack_documents(documents(spark, folder), tokenizer_file("byte_bpe_50k.tiktoken"))
+    packed = packing.pack_documents(
+        documents(spark, folder), tokenizer_file("byte_bpe_50k.json"), ranks=tokenizer_file("byte_bpe_50k.tiktoken")
+    )
     return packed.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "context", "step_group"
     )
@@ -153,9 +155,8 @@ def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's sentencepiece ids and of the text that they decode to."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    encoded = pieces.encode_pieces(documents(spark, folder), model).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+    encoded = pieces.encode_pieces(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"), decode=True)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    return pieces.decode_pieces(encoded, model).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

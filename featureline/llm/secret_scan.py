@@ -1,20 +1,26 @@
 """Secrets in texts: fixed patterns, and character models for keys without a label.
 
-Two Markov models over pairs of characters are trained from labelled samples, one on random
-strings and one on ordinary identifiers. A long unbroken string counts as a secret when
+Two Markov models over pairs of characters are trained from labelled strings: one on random
+keys in their usual encodings, one on identifiers as programs build them from the words of
+the corpus itself, counted over all documents. A long unbroken string counts as a secret when
 the first explains it better than the second by more than the odds against random strings.
 """
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from featureline.llm.spans import Span, find_spans, outside
+from featureline.llm.batches import slices, text_bytes
+from featureline.llm.spans import Span, apart_from, find_spans
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(
@@ -26,8 +32,10 @@ SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 #: Ordinary strings for each random one; a string must beat these odds.
 ODDS = 1e6
-#: Labelled strings per class that the models are trained on, at most.
-SAMPLE_PER_CLASS = 5_000
+#: Random strings that the first model is trained on.
+RANDOM_STRINGS = 5_000
+#: Share of the probability that goes to all characters alike.
+SMOOTHING = 0.01
 
 PLACE = np.zeros(128, np.int64)
 PLACE[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
@@ -57,57 +65,77 @@ class RandomnessModel:
         return self.scores(strings) > np.log(ODDS)
 
 
-def train(random: list[str], ordinary: list[str], smoothing: float = 0.5) -> RandomnessModel:
-    """Fit both models; strings must consist of ``SYMBOLS``."""
-    logs = []
-    for strings in (random, ordinary):
-        counts = np.full(len(SYMBOLS) ** 2, smoothing)
-        if strings:
-            counts += np.bincount(places(strings)[0], minlength=len(counts))
-        table = counts.reshape(len(SYMBOLS), -1)
-        logs.append(np.log(table / table.sum(1, keepdims=True)).ravel())
-    return RandomnessModel(logs[0] - logs[1])
+def random_strings(count: int = RANDOM_STRINGS) -> list[str]:
+    """Keys as programs write them: digests in hexadecimal, base64, capitals and letters with digits."""
+    strings = []
+    for i in range(count):
+        digest = hashlib.sha256(str(i).encode()).digest()
+        packed = base64.b64encode(digest).decode().rstrip("=")
+        bare = re.sub("[+/]", "", packed)
+        strings.append((digest.hex()[:40], packed, bare.upper(), bare)[i % 4])
+    return strings
 
 
-def labelled_strings(docs: DataFrame, text_col: str = "text", per_class: int = SAMPLE_PER_CLASS) -> DataFrame:
-    """A labelled sample (value, random): keys in usual encodings, and identifiers.
+def identifier_pairs(raw: np.ndarray) -> np.ndarray:
+    """Counts of neighbouring characters in identifiers made of a text's words, in their order.
 
-    The random strings are digests in hexadecimal, base64 and letter-digit form. The
-    identifiers are the corpus's own words without digits, alone and joined as programs
-    join them. The size is bounded by ``per_class`` and the sample is the same in every run.
+    Words of letters and numbers of up to four digits are joined in turn by an underscore, a
+    hyphen, a slash and a capital letter.
     """
-    spark = docs.sparkSession
-    digest = F.sha2(F.col("id").cast("string"), 256)
-    packed = F.regexp_replace(F.base64(F.unhex(digest)), "=+$", "")
-    upper = F.upper(F.regexp_replace(packed, "[+/]", ""))
-    form = F.col("id") % 4
-    keys = spark.range(per_class).select(
-        F.when(form == 0, F.substring(digest, 1, 40)).when(form == 1, packed).when(form == 2, upper).otherwise(F.regexp_replace(packed, "[+/]", "x")).alias("value"),
-        F.lit(True).alias("random"),
-    )
-    # Four times the rows wanted, by hash, so that what is sorted stays small in any corpus.
-    share = int(1e6 * min(1.0, 4 * per_class / max(1, docs.count())))
-    words = (
-        docs.select(F.xxhash64(text_col).alias("h"), text_col).where(F.pmod("h", F.lit(1_000_000)) < share)
-        .select("h", F.slice(F.regexp_extract_all(text_col, F.lit("([A-Za-z]{3,})"), F.lit(1)), 1, 60).alias("words"))
-        .orderBy("h").limit(per_class).where("size(words) >= 4")
-    )
-    part = lambda i: F.element_at("words", i)
-    names = words.select(
-        F.explode(F.array(
-            F.concat_ws("_", part(1), part(2), part(3), part(4)), F.concat(part(-1), F.initcap(part(-2)), F.initcap(part(-3)), F.initcap(part(-4))),
-            F.upper(F.concat_ws("_", part(2), part(3), part(4))), F.concat_ws("-", part(1), part(-1), part(2), F.lit("2024")), F.concat_ws("/", part(3), part(-2), part(4), part(-3)),
-            F.array_join("words", ""),
-        )).alias("value"), F.lit(False).alias("random"),
-    )
-    return keys.unionByName(names)
-
-
-def learn(samples: DataFrame) -> RandomnessModel:
-    """Train on a bounded table of (value, random); rows with nulls are left out."""
-    rows = samples.where(F.col("value").isNotNull() & F.col("random").isNotNull()).collect()
-    clean = [(re.sub(r"[^A-Za-z0-9+/_=-]", "", r["value"]), r["random"]) for r in rows]
-    return train([v for v, random in clean if random], [v for v, random in clean if not random])
+    digit = (raw >= 48) & (raw <= 57)
+    inside = digit | ((raw | 32) >= 97) & ((raw | 32) <= 122)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
+    start, end = edges[::2], edges[1::2]
+    digits = np.append(0, np.cumsum(digit))
+    digits = digits[end] - digits[start]
+    good = (digits == 0) | (digits == end - start) & (digits <= 4)
+    start, end = start[good], end[good]
+    symbol = PLACE[raw & 127]
+    within = np.zeros(len(raw) + 1, np.int64)
+    within[start] += 1
+    within[end - 1] -= 1
+    left = np.flatnonzero(np.cumsum(within[:-1]) > 0)
+    pairs = [symbol[left] * len(SYMBOLS) + symbol[left + 1]]
+    last, first = symbol[end[:-1] - 1], symbol[start[1:]]
+    for i, joint in enumerate("_-/"):
+        place = PLACE[ord(joint)]
+        pairs += [last[i::4] * len(SYMBOLS) + place, place * len(SYMBOLS) + first[i::4]]
+    capital = np.where(raw[start[1:]] >= 97, raw[start[1:]] - 32, raw[start[1:]])
+    pairs.append(last[3::4] * len(SYMBOLS) + PLACE[capital[3::4]])
+    return np.bincount(np.concatenate(pairs), minlength=len(SYMBOLS) ** 2)
+
+
+def count_identifiers(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """``identifier_pairs`` over all documents, one row per pair of characters in Spark."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(SYMBOLS) ** 2, np.int64)
+        for part in slices(batches, 4_000_000):
+            total += identifier_pairs(text_bytes(part.column(1))[0])
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["pair", "n"])
+
+    texts = docs.select(F.lit(0), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    result = np.zeros(len(SYMBOLS) ** 2)
+    for pair, n in texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect():
+        result[pair] = n
+    return result
+
+
+def log_chances(counts: np.ndarray) -> np.ndarray:
+    """Logarithm of the chance of each character after each other one."""
+    table = counts.reshape(len(SYMBOLS), -1)
+    seen = table / np.maximum(table.sum(1, keepdims=True), 1)
+    return np.log((1 - SMOOTHING) * seen + SMOOTHING / len(SYMBOLS)).ravel()
+
+
+def learn(docs: DataFrame, text_col: str = "text") -> RandomnessModel:
+    """Train on random keys and on the identifiers of ``docs``; an empty table knows no identifiers."""
+    ordinary = count_identifiers(docs, text_col).reshape(len(SYMBOLS), -1)
+    # Constants are written in capitals, a tenth as often.
+    upper = PLACE[[ord(c.upper()) for c in SYMBOLS]]
+    np.add.at(ordinary, (upper[:, None], upper[None, :]), ordinary / 10)
+    random = np.bincount(places(random_strings())[0], minlength=len(SYMBOLS) ** 2)
+    return RandomnessModel(log_chances(random) - log_chances(ordinary))
 
 
 def pattern_spans(text: str) -> list[Span]:
@@ -128,12 +156,12 @@ def secret_spans(docs: DataFrame, model: RandomnessModel, id_col: str = "doc_id"
     """
 
     def finder(texts: list[str]) -> list[list[Span]]:
-        result = [pattern_spans(text) for text in texts]
+        result, added = [pattern_spans(text) for text in texts], [[] for _ in texts]
         candidates = [(i, *m.span()) for i, text in enumerate(texts) for m in CANDIDATE.finditer(text)]
         random = model.is_random([texts[i][a:b] for i, a, b in candidates])
         for (i, a, b), yes in zip(candidates, random):
-            if yes and outside((a, b), result[i]):
-                result[i].append(("random", a, b, False))
-        return result
+            if yes:
+                added[i].append(("random", a, b, False))
+        return [base + apart_from(more, base) for base, more in zip(result, added)]
 
     return find_spans(docs, finder, KINDS, id_col, text_col)

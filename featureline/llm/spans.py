@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,6 +55,10 @@ def base_spans() -> Column:
     return F.filter("spans", lambda s: s["base"])
 
 
-def outside(span: tuple[int, int], others: list[Span]) -> bool:
-    """Whether a span touches none of the others."""
-    return all(span[1] <= start or end <= span[0] for _, start, end, _ in others)
+def apart_from(spans: list[Span], others: list[Span]) -> list[Span]:
+    """The spans that touch none of the others."""
+    others = sorted(others, key=lambda s: s[1])
+    starts, reached = [s[1] for s in others], list(accumulate((s[2] for s in others), max))
+    # Of the others that start before a span ends, none may reach beyond its start.
+    before = ((s, bisect_left(starts, s[2])) for s in spans)
+    return [s for s, i in before if not i or reached[i - 1] <= s[1]]

@@ -9,9 +9,11 @@
 3. Each vector is searched for in its shards: greedily from the medoid to its surroundings,
    then over every edge that stays within the range. Cosines are computed in double precision
    and only pairs that reach the threshold are links.
-4. For a sample of vectors that have links, the links found are held against a comparison
-   with all rows. If too few were found, the search is repeated with more overlap, and in the
-   end all vectors are compared with each other.
+4. A fixed number of vectors, some with links found and some at random, is compared with all
+   rows. If the search missed too many of their links, it is repeated with more overlap, and
+   in the end all vectors are compared with each other.
+
+Vectors of different lengths have no angle between them; each length is searched for itself.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ MAX_PIVOTS = 65_536
 DEGREE = 24
 BEAM = 32
 SLACK = 1.2
-#: Vectors with links whose links are verified, and vectors looked through at once to find them.
+#: Vectors whose links are verified: those with links found, and those drawn from all.
 AUDITED = 256
 SAMPLED = 4_096
 RECALL = 0.98
@@ -170,7 +172,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def to_shards(distinct: DataFrame, overlap: int) -> DataFrame:
     """Rows (pair, key, vector) of the shards of each vector's nearest pivots."""
     count = distinct.count()
-    wanted = min(MAX_PIVOTS, -(-count * overlap // SHARD))
+    wanted = min(MAX_PIVOTS, -(-count * overlap // SHARD)) if count > SHARD else 1
     sample = distinct.select("vector", "key").orderBy(F.xxhash64(F.lit(9), "key")).limit(wanted).toArrow()
     pivots = matrix(sample["vector"]).astype(np.float32)
 
@@ -241,49 +243,29 @@ def compare_all(distinct: DataFrame, threshold: float) -> DataFrame:
     return materialize(blocks.select("pair", "key", "vector").groupBy("pair").applyInArrow(compare, "a long, b long").distinct(), "vector-links")
 
 
-def true_links(distinct: DataFrame, threshold: float) -> DataFrame:
-    """All links (of, other) of AUDITED sampled vectors that have any, or of all that have."""
-
-    def near(batch: pa.RecordBatch, x: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Places in the sample, and the keys of other vectors near them."""
-        for at in range(0, batch.num_rows, 256):
-            part = batch.slice(at, 256)
-            key = part.column(0).to_numpy()
-            row, q = np.nonzero(matrix(part.column(1)) @ x.T >= threshold)
-            other = key[row] != keys[q]
-            yield q[other], key[row[other]]
-
-    rows, order = distinct.select("key", "vector"), F.xxhash64(F.lit(13), "key")
-    parts = max(1, -(-distinct.count() // SAMPLED))
-    chosen, count = [], 0
-    for part in range(parts):
-        sample = rows.where(F.pmod(order, F.lit(parts)) == part).toArrow()
-        if not sample.num_rows:
-            continue
-        x, keys = matrix(sample["vector"]), sample["key"].to_numpy()
-
-        def have_links(batches: Iterator[pa.RecordBatch], x: np.ndarray = x, keys: np.ndarray = keys) -> Iterator[pa.RecordBatch]:
-            linked = np.zeros(len(keys), bool)
-            for batch in batches:
-                for q, _ in near(batch, x, keys):
-                    linked[q] = True
-            yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(linked))], names=["place"])
-
-        places = np.sort(rows.mapInArrow(have_links, "place long").distinct().toArrow()["place"].to_numpy())[: AUDITED - count]
-        chosen.append((x[places], keys[places]))
-        count += len(places)
-        if count >= AUDITED:
-            break
-    if not count:
+def true_links(distinct: DataFrame, links: DataFrame, threshold: float) -> DataFrame:
+    """All links (of, other) of AUDITED vectors with a link in ``links`` and of SAMPLED others."""
+    order = F.xxhash64(F.lit(13), "key")
+    linked = links.select(F.col("a").alias("key")).distinct().orderBy(order).limit(AUDITED)
+    # Both samples are bounded, so that every task can hold them.
+    chosen = distinct.join(F.broadcast(linked), "key").select("key", "vector").unionByName(
+        distinct.select("key", "vector").orderBy(order).limit(SAMPLED)
+    )
+    sample = chosen.dropDuplicates(["key"]).toArrow()
+    if not sample.num_rows:
         return distinct.select(F.col("key").alias("of"), F.col("key").alias("other")).limit(0)
-    x, keys = (np.concatenate(side) for side in zip(*chosen))
+    x, keys = matrix(sample["vector"]), sample["key"].to_numpy()
 
     def list_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for q, other in near(batch, x, keys):
-                yield pa.RecordBatch.from_arrays([pa.array(keys[q]), pa.array(other)], names=["of", "other"])
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                key = part.column(0).to_numpy()
+                row, q = np.nonzero(matrix(part.column(1)) @ x.T >= threshold)
+                other = key[row] != keys[q]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[q[other]]), pa.array(key[row[other]])], names=["of", "other"])
 
-    return materialize(rows.mapInArrow(list_links, "of long, other long"), "true-links")
+    return materialize(distinct.select("key", "vector").mapInArrow(list_links, "of long, other long"), "true-links")
 
 
 def recall(true: DataFrame, links: DataFrame) -> float:
@@ -294,6 +276,17 @@ def recall(true: DataFrame, links: DataFrame) -> float:
     return 1.0 if share is None else share
 
 
+def audited_links(distinct: DataFrame, threshold: float, overlap: int) -> DataFrame:
+    """Links (a, b), a < b, between distinct vectors of one length, with enough overlap to find them."""
+    links = find_links(distinct, threshold, overlap)
+    while recall(true_links(distinct, links, threshold), links) < RECALL:
+        overlap *= 2
+        if overlap > MOST_OVERLAP:
+            return compare_all(distinct, threshold)
+        links = find_links(distinct, threshold, overlap)
+    return links
+
+
 def near_duplicates(
     vectors: DataFrame, threshold: float = 0.95, overlap: int = 6, id_col: str = "vec_id", vector_col: str = "embedding"
 ) -> DataFrame:
@@ -303,17 +296,12 @@ def near_duplicates(
     the other vectors linked directly, component_id is the smallest identifier reachable over
     links and ``kept`` marks the row that bears it. Vectors that are null, zero or hold null
     or non-finite components link with nothing. Equal vectors are searched once and count as
-    links of each other. All vectors must have one length.
+    links of each other. Vectors of different lengths do not link.
     """
     distinct = materialize(usable(vectors, id_col, vector_col), "distinct-vectors")
-    true = true_links(distinct, threshold)
-    links = find_links(distinct, threshold, overlap) if distinct.count() else distinct.select(F.col("key").alias("a"), F.col("key").alias("b"))
-    while recall(true, links) < RECALL:
-        overlap *= 2
-        if overlap > MOST_OVERLAP:
-            links = compare_all(distinct, threshold)
-            break
-        links = find_links(distinct, threshold, overlap)
+    links = distinct.select(F.col("key").alias("a"), F.col("key").alias("b")).limit(0)
+    for (length,) in distinct.select(F.size("vector")).distinct().collect():
+        links = links.unionByName(audited_links(distinct.where(F.size("vector") == length), threshold, overlap))
     ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     copies = distinct.select("key", "copies")
     degree = ends.join(copies, F.col("b") == F.col("key")).groupBy("a").agg(F.sum("copies").alias("others"))

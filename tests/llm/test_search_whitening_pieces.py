@@ -106,10 +106,11 @@ def test_pieces_match_their_library(spark):
     model = SentencePieceProcessor(model_file=path)
     rows = [*enumerate(TEXTS), (None, "no name"), (3, " ")]
     df = spark.createDataFrame([(*r, 1, 2, "x", 3, 4, 5) for r in rows], f"doc_id long, text string, {CLASHING}").repartition(3)
-    encoded = pieces.encode_pieces(df, path)
-    result = Counter((r["doc_id"], tuple(r["ids"]), r["decoded"]) for r in pieces.decode_pieces(encoded, path).collect())
+    encoded = pieces.encode_pieces(df, path, decode=True)
+    result = Counter((r["doc_id"], tuple(r["ids"]), r["decoded"]) for r in encoded.collect())
     ids = [(i, model.encode(t or "")) for i, t in rows]
     assert result == Counter((i, tuple(x), model.decode(x)) for i, x in ids)
+    assert Counter(map(tuple, pieces.decode_pieces(encoded, path).collect())) == Counter((i, model.decode(x)) for i, x in ids)
     assert pieces.encode_pieces(df.limit(0), path).count() == 0
     for r in encoded.where("doc_id is not null").collect():
         raw, start = (TEXTS[r["doc_id"]] or "").encode(), 0
