@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from featureline.plans import conversion, series_features, staff
+from featureline.plans import conversion, generate, series_features, staff
 
 
 def features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -29,6 +29,10 @@ def load_staff(spark: SparkSession, args: argparse.Namespace) -> None:
     staff.load_batches(spark, spark.read.parquet(args.batches), args.database, args.location)
 
 
+def generate_input(spark: SparkSession, args: argparse.Namespace) -> None:
+    generate.generate_sites(spark, spark.read.parquet(args.sites), args.output, args.step, args.seed)
+
+
 def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser(prog="featureline")
     jobs = top.add_subparsers(required=True, metavar="JOB")
@@ -56,6 +60,9 @@ def parser() -> argparse.ArgumentParser:
     load = job("staff", load_staff, "Apply pending staff batches to the keyed table.", "batches")
     load.add_argument("--database", required=True)
     load.add_argument("--location", required=True)
+    make = job("generate", generate_input, "Write random series for every registered site as CSV, for load tests.", "sites", "output")
+    make.add_argument("--step", type=float, default=1, help="seconds between two readings")
+    make.add_argument("--seed", type=int, default=1)
     return top
 
 

@@ -41,7 +41,7 @@ def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
 
 
-def _bucket(time_col: str, bucket_seconds: int) -> Column:
+def time_bucket(time_col: str, bucket_seconds: int) -> Column:
     """Bucket number of a zoneless time: whole ``bucket_seconds`` spans since the epoch,
     computed without any time zone so the numbering is monotone in time."""
     return F.floor(micros_between(F.col(time_col), _epoch()) / F.lit(bucket_seconds * 1_000_000)).cast("long")
@@ -55,7 +55,7 @@ def consecutive_instants(
     The first instant of each site has a null ``prev``.
     """
     keys = df.filter(F.col(time_col).isNotNull()).select(site, time_col).distinct()
-    keys = keys.withColumn("__bucket", _bucket(time_col, bucket_seconds))
+    keys = keys.withColumn("__bucket", time_bucket(time_col, bucket_seconds))
     within = Window.partitionBy(site, "__bucket").orderBy(time_col)
     local = keys.withColumn("__prev", F.lag(time_col).over(within))
     edges = keys.groupBy(site, "__bucket").agg(F.max(time_col).alias("__last"))

@@ -8,10 +8,11 @@ broadcast once a side turns out small at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featureline.columns import NARROW_TIME, SITE, WIDE_TIME
+from featureline.operators.grid import micros_between, time_bucket
 
 
 def time_join(
@@ -38,6 +39,40 @@ def time_join(
     return joined.select(*head, *n_cols, *w_cols)
 
 
+def latest_before(
+    left: DataFrame, right: DataFrame, left_time: str, right_time: str, rank: Column, tolerance_seconds: int, site: str = SITE
+) -> DataFrame:
+    """Every row of ``left`` with the latest row of ``right`` of its site at or before its time.
+
+    Returns ``left`` and ``right`` as structs, and ``age_us``, the microseconds between them.
+    ``right`` is null where no row is at most ``tolerance_seconds`` old. Of rows at one
+    instant the one with the largest ``rank`` is taken.
+
+    Time is cut into spans as long as the tolerance. A partner lies in the row's own span or
+    is the last row of the span before, which is carried over; so each span is one merge scan
+    for itself, and a site with most of the rows spreads over as many tasks as it has spans.
+    """
+    span = lambda time_col: time_bucket(time_col, tolerance_seconds)
+    known = right.where(F.col(right_time).isNotNull())
+    # One row per instant first, reduced before it is shuffled, so repeated rows cost nothing.
+    instants = known.groupBy(F.col(site).alias("site"), F.col(right_time).alias("time")).agg(F.max_by(F.struct("*"), rank).alias("right"))
+    instants = instants.withColumn("span", span("time"))
+    last = instants.groupBy("site", "span").agg(F.max(F.struct("time", "right")).alias("last"))
+    carried = last.select("site", "last.time", "last.right", (F.col("span") + 1).alias("span"))
+    asking = left.select(F.col(site).alias("site"), F.col(left_time).alias("time"), F.struct("*").alias("left"))
+    timed = asking.where(F.col("time").isNotNull()).withColumn("span", span("time"))
+    rows = instants.unionByName(carried).unionByName(timed, allowMissingColumns=True)
+    # Readings of one instant come before the rows that ask for them.
+    order = Window.partitionBy("site", "span").orderBy("time", F.col("left").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("right", F.last("right", ignorenulls=True).over(order)).where(F.col("left").isNotNull())
+    age = micros_between(F.col("time"), F.col(f"right.{right_time}"))
+    paired = found.select("left", "right", age.alias("age_us")).unionByName(
+        asking.where(F.col("time").isNull()).select("left"), allowMissingColumns=True
+    )
+    near = F.col("age_us") <= tolerance_seconds * 1_000_000
+    return paired.select("left", F.when(near, F.col("right")).alias("right"), F.when(near, F.col("age_us")).alias("age_us"))
+
+
 class DuplicateKeyError(ValueError):
     """Raised when a one-to-one alignment finds a key more than once on one side."""
 

@@ -49,7 +49,7 @@ def convert_narrow(spark: SparkSession, src: str, dst: str, compression: str | N
 
 
 def file_ranges(spark: SparkSession, path: str, time_col: str) -> DataFrame:
-    """Per data file of a time-ranged dataset: file_no (1.. in time order), rows, min/max time.
+    """Per data file of a time-ranged dataset: file_no (1.. in time order), rows, min/max time, path.
 
     One aggregate over file metadata; the numbering window runs over one row per file.
     """
@@ -59,7 +59,7 @@ def file_ranges(spark: SparkSession, path: str, time_col: str) -> DataFrame:
     )
     order = Window.orderBy(F.col("min_time").asc_nulls_last(), F.col("file_path"))
     return per_file.select(
-        F.row_number().over(order).cast("int").alias("file_no"), "rows", "min_time", "max_time"
+        F.row_number().over(order).cast("int").alias("file_no"), "rows", "min_time", "max_time", "file_path"
     )
 
 
@@ -80,11 +80,15 @@ def series_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def narrow_csv_to_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    """The narrow series exported as CSV, converted to 8 time-ranged Parquet files, read back."""
+    """The narrow series exported as CSV, converted to 8 time-ranged Parquet files and read
+    back, each row with the number of its file in time order."""
     run = fresh_dir(spark, "narrow_csv_to_parquet")
     write_csv(read_table(spark, folder, "narrow_readings"), f"{run}/csv")
     convert_narrow(spark, f"{run}/csv", f"{run}/parquet")
-    return spark.read.schema(NARROW_SCHEMA).parquet(f"{run}/parquet")
+    files = file_ranges(spark, f"{run}/parquet", NARROW_TIME).select(F.col("file_no").alias("file"), "file_path")
+    rows = spark.read.schema(NARROW_SCHEMA).parquet(f"{run}/parquet").select("*", F.col("_metadata.file_path").alias("file_path"))
+    # One row per file.
+    return rows.join(F.broadcast(files), "file_path").select("file", *NARROW_SCHEMA.fieldNames())
 
 
 def series_csv_to_parquet_gzip(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +109,7 @@ def range_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """The wide series in 16 event-time ranges; one row per written file."""
     out = fresh_dir(spark, "range_partitioned_write")
     write_time_ranges(read_table(spark, folder, "wide_readings"), out, WIDE_TIME, WIDE_FILES)
-    return file_ranges(spark, out, WIDE_TIME)
+    return file_ranges(spark, out, WIDE_TIME).drop("file_path")
 
 
 def file_manifest_of_conversion(spark: SparkSession, folder: str) -> DataFrame:

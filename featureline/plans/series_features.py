@@ -375,8 +375,8 @@ NARROW_FEATURES_SQL = {
 }
 
 
-def scored_series_sql(table: str, measures: list[str], features: dict, mode: str = "unit_std") -> str:
-    """SQL of one series with its scaled values and features, fitted over ``table``."""
+def scored_series_sql(table: str, measures: list[str], features: dict, mode: str = "unit_std", fitted: str | None = None) -> str:
+    """SQL of one series with its scaled values and features, fitted over ``fitted`` or else ``table``."""
     std = "stddev_samp" if mode == "unit_std" else "stddev_pop"
     stats = ", ".join(f"{std}({c}) AS s_{c}, avg({c}) AS m_{c}" for c in measures)
     scaled_cols = ", ".join(
@@ -385,7 +385,7 @@ def scored_series_sql(table: str, measures: list[str], features: dict, mode: str
     feats = ", ".join(f"{expr} AS {name}" for name, expr in features.items())
     return (
         f"SELECT *, {feats} FROM (SELECT t.*, {scaled_cols} "
-        f"FROM {table} t CROSS JOIN (SELECT {stats} FROM {table}) s)"
+        f"FROM {table} t CROSS JOIN (SELECT {stats} FROM {fitted or table}) s)"
     )
 
 

@@ -122,8 +122,9 @@ def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str],
         written = spark.read.schema(keys.schema).parquet(f"{out}/{BATCH}={batch_id}")
         if batch_id:
             earliest = batch.agg(F.min("ingest_time").alias("earliest"))
-            # One row: the arrival before which no later batch begins.
-            still = known.join(F.broadcast(earliest), micros_between(F.col("earliest"), F.col(time_col)) <= LATENESS_US, "left_semi")
+            # One row: the arrival before which no later batch begins. An empty batch closes nothing.
+            open_still = F.col("earliest").isNull() | (micros_between(F.col("earliest"), F.col(time_col)) <= LATENESS_US)
+            still = known.join(F.broadcast(earliest), open_still, "left_semi")
             written = written.unionByName(still)
         written.write.mode("overwrite").parquet(f"{checkpoint}/open-keys/{batch_id % 2}")
 
