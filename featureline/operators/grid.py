@@ -68,6 +68,46 @@ def consecutive_instants(
     )
 
 
+def instants_within(spans: DataFrame, instants: DataFrame, site: str, start: str, end: str, time_col: str, bucket_seconds: int = 86_400) -> DataFrame:
+    """Per span (site, start, end) with an instant strictly inside it: how many there are, as ``inside``.
+
+    Spans of one site must not overlap; instants must be distinct. Spans are cut at the borders
+    of time buckets, so a bucket is searched for itself: in one pass over its sorted rows
+    each instant meets only the piece that began last.
+    """
+    pieces = spans.withColumn("__bucket", F.explode(F.sequence(time_bucket(start, bucket_seconds), time_bucket(end, bucket_seconds))))
+    begins = plus_micros(_epoch(), F.col("__bucket") * (bucket_seconds * 1_000_000))
+    pieces = pieces.select(site, "__bucket", F.greatest(start, begins).alias("__time"), F.struct(start, end).alias("span"))
+    seen = instants.select(site, time_bucket(time_col, bucket_seconds).alias("__bucket"), F.col(time_col).alias("__time"), F.lit(True).alias("seen"))
+    order = Window.partitionBy(site, "__bucket").orderBy("__time", F.col("seen").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = pieces.unionByName(seen, allowMissingColumns=True).withColumn("span", F.last("span", ignorenulls=True).over(order))
+    inside = placed.where(F.col("seen") & (F.col("__time") > F.col(f"span.{start}")) & (F.col("__time") < F.col(f"span.{end}")))
+    return inside.groupBy(site, F.col(f"span.{start}").alias(start)).agg(F.count(F.lit(1)).alias("inside"))
+
+
+def daily_completeness(df: DataFrame, site: str, time_col: str, bucket_seconds: int = 3600) -> DataFrame:
+    """Per site and day with an expected reading: grid instants ``expected`` and ``received``.
+
+    Expected instants are counted from each site's first instant, last instant and step; the
+    grid itself is never written out. A reading off the grid is not received.
+    """
+    pairs = materialize(consecutive_instants(df, site, time_col, bucket_seconds), "instant-pairs")
+    bounds = pairs.groupBy(site).agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"))
+    sites = materialize(
+        bounds.join(site_steps(pairs, site, time_col), site, "left").withColumn("step_us", F.coalesce("step_us", F.lit(1))), "site-grids"
+    )
+    days = sites.withColumn("day", F.explode(F.sequence(F.to_date("first"), F.to_date("last"))))
+    # Microseconds from the first instant to the day's first and last one, within the site's time.
+    begin = F.greatest(micros_between(F.col("day").cast("timestamp_ntz"), F.col("first")), F.lit(0))
+    end = F.least(micros_between(F.date_add("day", 1).cast("timestamp_ntz"), F.col("first")) - 1, micros_between(F.col("last"), F.col("first")))
+    expected = days.select(site, "day", begin.alias("a"), end.alias("b"), "step_us").select(
+        site, "day", F.expr("b div step_us - (a + step_us - 1) div step_us + 1").alias("expected")
+    )
+    off = micros_between(F.col(time_col), F.col("first")) % F.col("step_us")
+    received = pairs.join(sites, site).where(off == 0).groupBy(site, F.to_date(time_col).alias("day")).agg(F.count(F.lit(1)).alias("received"))
+    return expected.where("expected > 0").join(received, [site, "day"], "left").withColumn("received", F.coalesce("received", F.lit(0)))
+
+
 #: Grid instants lost in a gap of d: round(d / step) - 1, half up, in whole microseconds.
 MISSING = "(2 * d + step_us) div (2 * step_us) - 1"
 

@@ -260,9 +260,13 @@ def series_features_zscore_chunks(spark: SparkSession, folder: str) -> DataFrame
     key column, and rows cut into at most 16 numbered CSV chunks in time order."""
     out = fresh_dir(spark, "series_features_zscore_chunks")
     run_chunk_job(spark, table_path(folder, "wide_readings"), table_path(folder, "narrow_readings"), out)
+    return written_chunks(spark, out).orderBy("event_time", SITE)
+
+
+def written_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The chunk files at ``path`` read back, with the number of the chunk in front."""
     schema = chunked_table_schema()
-    back = read_csv(spark, out, schema)
-    return back.select("chunk", *[c for c in schema.fieldNames() if c != "position"]).orderBy("event_time", SITE)
+    return read_csv(spark, path, schema).select("chunk", *[c for c in schema.fieldNames() if c != "position"])
 
 
 def chunked_table_schema():
@@ -457,7 +461,8 @@ def branch_counts_sql(source_sql: str) -> str:
 FEATURE_BRANCH_COUNTS_SQL = branch_counts_sql(SERIES_FEATURES_SQL)
 
 
-def _chunked_sql() -> str:
+def chunked_features_sql(chunks: int) -> str:
+    """SQL of the centred variant, cut into at most ``chunks`` chunks in time order."""
     def latest(table, time_col, measures):
         order = ", ".join(f"{c} ASC NULLS FIRST" for c in measures)
         return (
@@ -475,12 +480,12 @@ def _chunked_sql() -> str:
         f"nl AS ({latest('narrow_readings', NARROW_TIME, NARROW_MEASURES)}), "
         f"j AS (SELECT {cols} FROM ({w}) w JOIN ({n}) n ON w.site_id = n.site_id AND w.event_time1 = n.event_time2), "
         "p AS (SELECT *, row_number() OVER (ORDER BY event_time, site_id) AS pos, count(*) OVER () AS total FROM j) "
-        "SELECT CAST(floor((pos - 1) / ceil(total / 16.0)) + 1 AS INTEGER) AS chunk, * EXCLUDE (pos, total) "
+        f"SELECT CAST(floor((pos - 1) / ceil(total / {float(chunks)})) + 1 AS INTEGER) AS chunk, * EXCLUDE (pos, total) "
         "FROM p ORDER BY event_time, site_id"
     )
 
 
-SERIES_FEATURES_ZSCORE_CHUNKS_SQL = _chunked_sql()
+SERIES_FEATURES_ZSCORE_CHUNKS_SQL = chunked_features_sql(16)
 
 
 def _float_features_sql(features: dict) -> dict:
