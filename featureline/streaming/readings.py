@@ -9,6 +9,8 @@ released. A reading stamped in the future never closes an instant early.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -100,10 +102,13 @@ def quarantine_stream(stream: DataFrame, time_col: str, measures: list[str], out
 
 
 def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str], out: str, checkpoint: str,
-                         available_now: bool = True, site: str = "site_id") -> StreamingQuery:
+                         available_now: bool = True, site: str = "site_id",
+                         then: Callable[[DataFrame, DataFrame, int], None] | None = None) -> StreamingQuery:
     """One row per (site, instant): the first arrival (smallest ingest time, ties to the
     smallest measures, nulls first), late rows dropped. Each key is written once.
 
+    ``then`` is called for each micro-batch with the rows it wrote, the batch itself and its number.
+
     Beside its progress the checkpoint keeps the keys written so far whose instant is still
     open. A micro-batch reads the keys its predecessor left and writes its own to the other
     of two folders, so a replayed batch finds what it found the first time.
@@ -119,6 +124,8 @@ def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str],
             same = first[site].eqNullSafe(known[site]) & (first[time_col] == known[time_col])
             first = first.join(known, same, "left_anti")
         write_batch(first, out, batch_id)
+        if then:
+            then(spark.read.schema(first.schema).parquet(f"{out}/{BATCH}={batch_id}"), batch, batch_id)
         written = spark.read.schema(keys.schema).parquet(f"{out}/{BATCH}={batch_id}")
         if batch_id:
             earliest = batch.agg(F.min("ingest_time").alias("earliest"))
