@@ -52,7 +52,7 @@ def first_rank(measures: list[str], ingest: str = INGEST) -> Column:
 def keep_one_per_key(df: DataFrame, keys: list[str], rank: Column, largest: bool = True) -> DataFrame:
     """One row per key: the row with the largest (or smallest) ``rank``.
 
-    A hash aggregate with ``max_by``/``min_by``, so candidates are reduced map-side before
+    An aggregate with ``max_by``/``min_by``, so candidates are reduced map-side before
     the shuffle: a key repeated millions of times costs one partial row per task, never a
     sort of all its copies in one task. Rows tied on the rank are identical on every
     column the rank covers.

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.columns import WIDE_MEASURES, WIDE_TIME, scaled
@@ -33,7 +34,7 @@ def fit_and_save(spark: SparkSession, df: DataFrame, cols: list[str], mode: str,
 def _fit_query(spark: SparkSession, folder: str, mode: str) -> DataFrame:
     path = fresh_dir(spark, f"scaler_{mode}")
     fit_and_save(spark, _wide(spark, folder), WIDE_MEASURES, mode, path)
-    return spark.read.parquet(path).orderBy("position").select("column_name", "n", "mean", "std")
+    return ScalerModel.load(spark, path).to_frame(spark).orderBy("position").select("column_name", "n", "mean", "std")
 
 
 def scaler_fit_unit_std(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,22 +174,26 @@ def advance_moments(state_path: str | None, arrivals: DataFrame, cols: list[str]
     new.coalesce(1).write.mode("overwrite").parquet(out_path)  # one row per column
 
 
+def running_moments(days: pd.DataFrame) -> pd.DataFrame:
+    """One column's moments of each day as those of all days up to it, merged day by day."""
+    days = days.sort_values("day")
+    n, mean, m2, result = 0, 0.0, 0.0, []
+    for more, other, squares in zip(days["n"], days["mean"], days["m2"]):
+        if more:
+            apart, total = other - mean, n + more
+            mean, m2, n = mean + apart * more / total, m2 + squares + apart * apart * n * more / total, total
+        result.append((n, mean if n else None, m2 if n else None))
+    return days.assign(**dict(zip(("n", "mean", "m2"), zip(*result))))
+
+
 def backfill_moments(arrivals: DataFrame, cols: list[str], store: str) -> None:
     """The running state after every day of a history, from one scan, as ``<store>/day=<date>``.
 
-    Sums are taken around the first day's mean, so columns that hardly vary keep their
-    precision. The window runs over one row per day and column, never over readings.
+    Only one row per day and column is merged in order, never readings.
     """
     daily = partial_moments(arrivals.withColumn("day", F.to_date("ingest_time")), cols, "day")
-    so_far = Window.partitionBy("column_name").orderBy("day")
-    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    centred = daily.withColumn("centre", F.first("mean", ignorenulls=True).over(whole))
-    off = F.coalesce(F.col("mean") - F.col("centre"), F.lit(0.0))
-    squares = F.coalesce("m2", F.lit(0.0)) + F.col("n") * off * off
-    sums = centred.select("day", "column_name", "centre", F.sum("n").over(so_far).alias("n"), F.sum(F.col("n") * off).over(so_far).alias("s"), F.sum(squares).over(so_far).alias("q"))
-    mean = F.when(F.col("n") > 0, F.col("centre") + F.col("s") / F.col("n"))
-    m2 = F.when(F.col("n") > 0, F.greatest(F.col("q") - F.col("s") * F.col("s") / F.col("n"), F.lit(0.0)))
-    sums.select("day", "column_name", "n", mean.alias("mean"), m2.alias("m2")).write.partitionBy("day").parquet(store)
+    states = daily.groupBy("column_name").applyInPandas(running_moments, daily.schema)
+    states.write.partitionBy("day").parquet(store)
 
 
 def incremental_moments(spark: SparkSession, folder: str) -> DataFrame:

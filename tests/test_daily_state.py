@@ -50,3 +50,17 @@ def test_table_shape_counts_undeclared_columns(spark):
     for name in quality.PROFILED_TABLES:
         spark.range(2).selectExpr("id", "id AS extra").write.parquet(f"{folder}/{name}.parquet")
     assert {tuple(r)[1:] for r in quality.table_shape(spark, folder).collect()} == {(2, 2)}
+
+
+def test_running_moments_keep_their_precision_when_the_level_moves():
+    import numpy as np
+    import pandas as pd
+
+    days = [np.array([1e9 * d, 1e9 * d + 1, 1e9 * d + 2]) if d else np.array([]) for d in range(4)]
+    rows = [(d, len(x), x.mean() if len(x) else None, x.var() * len(x) if len(x) else None) for d, x in enumerate(days)]
+    result = models.running_moments(pd.DataFrame(rows, columns=["day", "n", "mean", "m2"]))
+    for d, r in enumerate(result.itertuples()):
+        so_far = np.concatenate(days[: d + 1])
+        assert r.n == len(so_far)
+        if len(so_far):
+            assert abs(r.mean / so_far.mean() - 1) < 1e-14 and abs(r.m2 / (so_far.var() * len(so_far)) - 1) < 1e-12
