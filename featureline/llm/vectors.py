@@ -58,6 +58,8 @@ def prune(x: np.ndarray, points: np.ndarray, candidates: np.ndarray, near: np.nd
     the point itself is.
     """
     near = np.where((candidates < 0) | (candidates == points[:, None]), -np.inf, near)
+    each = x[candidates]
+    between = each @ each.transpose(0, 2, 1)
     kept = np.full((len(points), DEGREE), -1)
     row = np.arange(len(points))
     for k in range(DEGREE):
@@ -67,8 +69,7 @@ def prune(x: np.ndarray, points: np.ndarray, candidates: np.ndarray, near: np.nd
             break
         chosen = np.where(alive, candidates[row, best], -1)
         kept[:, k] = chosen
-        apart = 1 - np.einsum("pcd,pd->pc", x[candidates], x[chosen])
-        near[(SLACK * apart <= 1 - near) & alive[:, None]] = -np.inf
+        near[(SLACK * (1 - between[row, best]) <= 1 - near) & alive[:, None]] = -np.inf
         near[row, best] = -np.inf
     return kept
 
@@ -172,7 +173,7 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def to_shards(distinct: DataFrame, overlap: int) -> DataFrame:
     """Rows (pair, key, vector) of the shards of each vector's nearest pivots."""
     count = distinct.count()
-    wanted = min(MAX_PIVOTS, -(-count * overlap // SHARD)) if count > SHARD else 1
+    wanted = min(MAX_PIVOTS, -(-count * overlap // SHARD))
     sample = distinct.select("vector", "key").orderBy(F.xxhash64(F.lit(9), "key")).limit(wanted).toArrow()
     pivots = matrix(sample["vector"]).astype(np.float32)
 
@@ -196,7 +197,8 @@ def find_links(distinct: DataFrame, threshold: float, overlap: int) -> DataFrame
 
     def build(table: pa.Table) -> pa.Table:
         key = table["key"].to_numpy()
-        graph, _ = build_graph(matrix(table["vector"]))
+        # The graph only leads the search; links are verified in double precision.
+        graph, _ = build_graph(matrix(table["vector"]).astype(np.float32))
         source, place = np.nonzero(graph >= 0)
         return pa.table({"key": key[source], "next": key[graph[source, place]]})
 
