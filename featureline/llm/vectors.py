@@ -2,10 +2,9 @@
 
 1. Pivots sampled from the vectors define overlapping shards: each vector goes to the shards
    of its ``overlap`` nearest pivots.
-2. In each shard a graph is built over its vectors: a greedy search from the shard's medoid
-   gathers candidates for each vector, and robust pruning keeps a neighbour only if no
-   neighbour kept before is much closer to it. The adjacency lists of a vector from all its
-   shards are united.
+2. In each shard a graph is built over its vectors: of the most similar vectors and some random
+   ones, robust pruning keeps a neighbour only if no neighbour kept before is much closer to
+   it. The adjacency lists of a vector from all its shards are united.
 3. Each vector is searched for in its shards: greedily from the medoid to its surroundings,
    then over every edge that stays within the range. Cosines are computed in double precision
    and only pairs that reach the threshold are links.
@@ -32,9 +31,15 @@ from featureline.workspace import materialize
 SHARD = 2_000
 #: Pivots are sampled vectors; their number grows with the table up to this bound.
 MAX_PIVOTS = 65_536
+#: Candidates of a node for its edges, and edges kept.
+NEAREST, FAR = 48, 16
 DEGREE = 24
-BEAM = 32
 SLACK = 1.2
+#: Edges that lead back from a node directly.
+FAN = 8
+#: Nodes that the walk from the medoid keeps, and how far below the threshold a search goes on.
+BEAM = 8
+MARGIN = 0.02
 #: Vectors whose links are verified: those with links found, and those drawn from all.
 AUDITED = 256
 SAMPLED = 4_096
@@ -52,12 +57,12 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def prune(x: np.ndarray, points: np.ndarray, candidates: np.ndarray, near: np.ndarray) -> np.ndarray:
-    """Up to DEGREE neighbours for each point from its candidates (-1: none), most similar first.
+    """Up to DEGREE neighbours for each point from its candidates, most similar first (-1: none).
 
     A candidate is dropped once a kept neighbour is closer to it, by the factor SLACK, than
     the point itself is.
     """
-    near = np.where((candidates < 0) | (candidates == points[:, None]), -np.inf, near)
+    near = np.where(candidates == points[:, None], -np.inf, near)
     each = x[candidates]
     between = each @ each.transpose(0, 2, 1)
     kept = np.full((len(points), DEGREE), -1)
@@ -67,8 +72,7 @@ def prune(x: np.ndarray, points: np.ndarray, candidates: np.ndarray, near: np.nd
         alive = near[row, best] > -np.inf
         if not alive.any():
             break
-        chosen = np.where(alive, candidates[row, best], -1)
-        kept[:, k] = chosen
+        kept[:, k] = np.where(alive, candidates[row, best], -1)
         near[(SLACK * (1 - between[row, best]) <= 1 - near) & alive[:, None]] = -np.inf
         near[row, best] = -np.inf
     return kept
@@ -92,7 +96,8 @@ def greedy(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, medoid: int) -
         more = graph[nodes[active, place]]
         fresh = (more >= 0) & ~seen[active[:, None], more]
         seen[active[:, None], np.where(fresh, more, medoid)] = True
-        score = np.where(fresh, np.einsum("qrd,qd->qr", x[more], x[queries[active]]), -np.inf)
+        score = np.full(more.shape, -np.inf)
+        score[fresh] = np.einsum("ed,ed->e", x[more[fresh]], x[queries[active[np.nonzero(fresh)[0]]]])
         all_nodes = np.concatenate([nodes[active], more], 1)
         all_near = np.concatenate([near[active], score], 1)
         all_done = np.concatenate([done[active], ~fresh], 1)
@@ -101,64 +106,57 @@ def greedy(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, medoid: int) -
     return nodes, near
 
 
-def build_graph(x: np.ndarray, batch: int = 256) -> tuple[np.ndarray, int]:
-    """Adjacency lists (rows of node numbers, -1: none) and the medoid of unit vectors."""
+def build_graph(x: np.ndarray, batch: int = 256) -> tuple[np.ndarray, np.ndarray]:
+    """Edges (source, target) of a pruned graph over the unit vectors of one shard.
+
+    Candidates of a node are its NEAREST most similar nodes and FAR random ones, which give
+    the edges that lead from one region to another.
+    """
     n, random = len(x), np.random.default_rng(5)
-    medoid = int((x @ x.mean(0)).argmax())
-    graph = np.full((n, DEGREE), -1)
-    if n > 1:
-        graph[:, : DEGREE // 3] = random.integers(0, n, (n, DEGREE // 3))
-        graph[graph == np.arange(n)[:, None]] = medoid
-    for points in np.array_split(random.permutation(n), -(-n // batch)):
-        nodes, near = greedy(x, graph, points, medoid)
-        old = graph[points]
-        old_near = np.where(old >= 0, np.einsum("qrd,qd->qr", x[old], x[points]), -np.inf)
-        graph[points] = prune(x, points, np.concatenate([nodes, old], 1), np.concatenate([near, old_near], 1))
-        # Every new edge also leads back; lists that overflow are pruned again.
-        source, target = np.repeat(points, DEGREE), graph[points].ravel()
-        source, target = source[target >= 0], target[target >= 0]
-        order = np.lexsort((-np.einsum("ed,ed->e", x[source], x[target]), target))
-        source, target = source[order], target[order]
-        ends, first, count = np.unique(target, return_index=True, return_counts=True)
-        rank = np.arange(len(target)) - np.repeat(first, count)
-        back = np.full((len(ends), 2 * DEGREE), -1)
-        fits = rank < 2 * DEGREE
-        back[np.repeat(np.arange(len(ends)), count)[fits], rank[fits]] = source[fits]
-        joined = np.concatenate([graph[ends], back], 1)
-        score = np.where(joined >= 0, np.einsum("qrd,qd->qr", x[joined], x[ends]), -np.inf)
-        graph[ends] = prune(x, ends, joined, score)
-    return graph, medoid
+    kept = []
+    for points in np.array_split(np.arange(n), -(-n // batch)):
+        score = x[points] @ x.T
+        k = min(NEAREST, n)
+        near = np.argpartition(-score, k - 1, axis=1)[:, :k]
+        candidates = np.concatenate([near, random.integers(0, n, (len(points), FAR))], 1)
+        kept.append(prune(x, points, candidates, np.take_along_axis(score, candidates, 1)))
+    graph = np.concatenate(kept)
+    source, place = np.nonzero(graph >= 0)
+    target = graph[source, place]
+    # Every edge also leads back. Where many edges end in one node, as in the middle of a
+    # family of copies, it leads back to the FAN nearest sources, they to the next, and so on.
+    order = np.lexsort((-np.einsum("ed,ed->e", x[source], x[target]), target))
+    back, hub = source[order], target[order]
+    first = np.searchsorted(hub, hub)
+    rank = np.arange(len(hub)) - first
+    parent = np.where(rank < FAN, hub, back[first + np.maximum(rank // FAN - 1, 0)])
+    return np.concatenate([source, parent]), np.concatenate([target, back])
 
 
 def search_range(x: np.ndarray, graph: np.ndarray, medoid: int, threshold: float, batch: int = 256) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs (query, node) of nodes at or above the threshold, for every node as a query."""
     for queries in np.array_split(np.arange(len(x)), -(-len(x) // batch)):
         nodes, near = greedy(x, graph, queries, medoid)
-        seen = np.zeros((len(queries), len(x)), bool)
-        q, at = np.nonzero(near >= threshold - 0.02)
-        node = nodes[q, at]
+        seen, linked, reached = (np.zeros((len(queries), len(x)), bool) for _ in range(3))
+        q, at = np.nonzero(near >= threshold - MARGIN)
+        reached[q, nodes[q, at]] = True
         # The query's own place is known; the walk from the medoid finds what no edge leads to.
-        q, node = np.append(q, np.arange(len(queries))), np.append(node, queries)
-        while len(q):
-            fresh = ~seen[q, node]
-            q, node = q[fresh], node[fresh]
-            place = np.unique(q * len(x) + node)
-            q, node = place // len(x), place % len(x)
-            seen[q, node] = True
-            parts = []
+        reached[np.arange(len(queries)), queries] = True
+        while reached.any():
+            seen |= reached
+            q, node = np.nonzero(reached)
+            reached[:] = False
             for a in range(0, len(q), 20_000):
-                source, more = np.repeat(q[a : a + 20_000], graph.shape[1]), graph[node[a : a + 20_000]].ravel()
-                ok = more >= 0
-                source, more = source[ok], more[ok]
-                ok = ~seen[source, more]
-                place = np.unique(source[ok] * len(x) + more[ok])
-                source, more = place // len(x), place % len(x)
-                close = np.einsum("ed,ed->e", x[queries[source]], x[more]) >= threshold - 0.02
-                parts.append((source[close], more[close]))
-            q, node = (np.concatenate(p) for p in zip(*parts)) if parts else (q[:0], node[:0])
-        q, node = np.nonzero(seen)
-        exact = np.einsum("ed,ed->e", x[queries[q]], x[node]) >= threshold
-        yield queries[q[exact]], node[exact]
+                of, at = q[a : a + 20_000], node[a : a + 20_000]
+                near = np.einsum("ed,ed->e", x[queries[of]], x[at])
+                exact, close = near >= threshold, near >= threshold - MARGIN
+                linked[of[exact], at[exact]] = True
+                more = graph[at[close]]
+                row, place = np.nonzero(more >= 0)
+                reached[of[close][row], more[row, place]] = True
+            reached &= ~seen
+        q, node = np.nonzero(linked)
+        yield queries[q], node
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -198,9 +196,8 @@ def find_links(distinct: DataFrame, threshold: float, overlap: int) -> DataFrame
     def build(table: pa.Table) -> pa.Table:
         key = table["key"].to_numpy()
         # The graph only leads the search; links are verified in double precision.
-        graph, _ = build_graph(matrix(table["vector"]).astype(np.float32))
-        source, place = np.nonzero(graph >= 0)
-        return pa.table({"key": key[source], "next": key[graph[source, place]]})
+        source, target = build_graph(matrix(table["vector"]).astype(np.float32))
+        return pa.table({"key": key[source], "next": key[target]})
 
     edges = shards.groupBy("pair").applyInArrow(build, "key long, next long")
     united = edges.groupBy("key").agg(F.collect_set("next").alias("next"))
