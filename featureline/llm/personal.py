@@ -15,9 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from featureline.llm.spans import Span, apart_from, find_spans
 
+#: A text and the (kind, start, end) of the personal data in it.
+Labelled = tuple[str, list[tuple[str, int, int]]]
+
 KINDS = ("email", "ip", "card", "phone")
 STATES = ("out", *(f"{part} {kind}" for kind in KINDS for part in ("first", "next")))
 
@@ -217,29 +221,51 @@ class LabelField:
         return result
 
 
-def marked_runs(examples: str) -> list[tuple[list[str], list[int]]]:
-    """Sequences of words with their states, from lines with [kind ...] marks."""
+def marked_lines(examples: str) -> list[Labelled]:
+    """Texts with their spans, from lines with [kind ...] marks."""
     result = []
     for line in examples.strip().splitlines():
         text, marks, at = "", [], 0
         for m in re.finditer(r"\[(\w+) ([^\]]+)\]", line):
             text += line[at : m.start()]
-            marks.append((len(text), len(text) + len(m[2]), m[1]))
+            marks.append((m[1], len(text), len(text) + len(m[2])))
             text, at = text + m[2], m.end()
-        text += line[at:]
+        result.append((text + line[at:], marks))
+    return result
+
+
+def labelled_runs(texts: list[Labelled]) -> list[tuple[list[str], list[int]]]:
+    """Sequences of words with their states."""
+    result = []
+    for text, marks in texts:
         for run in sequences(text):
             states = []
             for start, end in run:
-                mark = next((x for x in marks if x[0] < end and start < x[1]), None)
-                part = "next" if mark and start > mark[0] else "first"
-                states.append(STATES.index(f"{part} {mark[2]}") if mark else 0)
+                kind, begin = next(((k, a) for k, a, b in marks if a < end and start < b), (None, 0))
+                states.append(STATES.index(f"{'next' if start > begin else 'first'} {kind}") if kind else 0)
             result.append(([text[a:b] for a, b in run], states))
     return result
 
 
-def train(examples: str = EXAMPLES, rounds: int = 300, rate: float = 0.3, decay: float = 0.02) -> LabelField:
-    """Fit by gradient steps on the regularised likelihood of the labelled lines."""
-    runs = marked_runs(examples)
+def learn(labelled: DataFrame, most: int = 1_000) -> LabelField:
+    """A field trained from a table of texts with marked personal data.
+
+    ``labelled`` has the columns ``text`` and ``spans``, an array of (kind, start, end) in code
+    points, as ``personal_data`` returns them; null spans mean that there are none. At most
+    ``most`` texts and ``most`` sequences of words are used, chosen by a hash of the text. Spans
+    of other kinds are ordinary text. Without any sequence the made-up lines are used instead.
+    """
+    chosen = labelled.where("text IS NOT NULL").select("text", "spans").orderBy(F.xxhash64("text")).limit(most)
+    texts = [(r["text"], [(s["kind"], s["start"], s["end"]) for s in r["spans"] or [] if s["kind"] in KINDS]) for r in chosen.collect()]
+    runs = labelled_runs(texts)[:most]
+    return train(runs) if runs else train()
+
+
+def train(
+    runs: list[tuple[list[str], list[int]]] | None = None, rounds: int = 300, rate: float = 0.3, decay: float = 0.02
+) -> LabelField:
+    """Fit by gradient steps on the regularised likelihood of labelled sequences (default: the made-up lines)."""
+    runs = runs or labelled_runs(marked_lines(EXAMPLES))
     features: dict[str, int] = {}
     rows = []
     for words, _ in runs:
@@ -319,7 +345,7 @@ def personal_data(docs: DataFrame, field: LabelField | None = None, id_col: str
     """One row per document: id and ``spans`` (kind, start, end, base), in code points.
 
     Spans with ``base`` come from the fixed patterns and are all kept; the field adds spans
-    that touch none of them. Null and empty texts have no spans; repeated rows and null
+    that touch none of them (``learn`` trains one from a labelled table). Null and empty texts have no spans; repeated rows and null
     identifiers are searched like any other row.
     """
     field = field or train()
