@@ -15,9 +15,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     label, which halves the way to go; the rounds needed grow with the logarithm of the
     longest chain. Each round is written to the shared folder, so a lost executor costs
     one round at most. Links of a node with itself and rows with a null end are ignored.
+
+    ``links`` is worked out once, so it may name other links of the same components each time.
     """
-    pairs = links.select("a", "b").where("a <> b")
-    both = materialize(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "links")
+    ends = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(links.where("a <> b").select(F.inline(ends)).distinct(), "links")
     labels = materialize(
         both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("other")).select("node", F.least("node", "other").alias("component")),
         "labels",
