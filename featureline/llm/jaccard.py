@@ -213,7 +213,8 @@ def link_families(members: DataFrame, words: int, threshold: Fraction) -> DataFr
         yield from links()
 
     node_type = "struct<high:long,low:long>"
-    return members.repartition("pair").sortWithinPartitions("pair").select("pair", "text", "high", "low").mapInArrow(run, f"a {node_type}, b {node_type}")
+    # Near copies often share their smallest hashes; a full order gives the same links on every run.
+    return members.repartition("pair").sortWithinPartitions("pair", "high", "low").select("pair", "text", "high", "low").mapInArrow(run, f"a {node_type}, b {node_type}")
 
 
 def set_components(docs: DataFrame, threshold: float, words: int, id_col: str, text_col: str) -> DataFrame:
