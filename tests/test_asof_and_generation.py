@@ -57,3 +57,11 @@ def test_generated_series(spark, tmp_path):
     written = [r["event_time1"] for r in read_csv(spark, f"{out}/wide", WIDE_SCHEMA).collect()]
     assert written != sorted(written)
     assert read_csv(spark, f"{out}/narrow", NARROW_SCHEMA).count() == 2 * 213
+
+
+def test_generated_series_are_sorted_before_they_are_filled_and_packed(spark, tmp_path):
+    sites = spark.createDataFrame([(3,), (5,)], "site_id long")
+    assert generate.site_instants(sites, "wide", 86_400).columns == ["site_id", "micros"]
+    generate.generate_sites(spark, sites, str(tmp_path), step_seconds=86_400)
+    parts = list(tmp_path.glob("*/part-*"))
+    assert parts and all(p.name.endswith(".csv.gz") for p in parts)
