@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featureline.columns import INGEST, NARROW_MEASURES, NARROW_TIME, SITE, VALID_HIGH, VALID_LOW, WIDE_MEASURES, WIDE_TIME, scaled
-from featureline.operators.arrivals import arrival_days, arrivals_on
+from featureline.operators.arrivals import DailyArrivals
 from featureline.operators.cleaning import keep_latest, keep_one_per_key, latest_rank, rejection_reason
 from featureline.operators.scaling import ScalerModel
 from featureline.plans.models import DEFAULT_CUT
@@ -142,9 +142,9 @@ def refreshed_store(spark: SparkSession, folder: str, cut: datetime) -> str:
     wide, narrow = read_table(spark, folder, "wide_readings"), read_table(spark, folder, "narrow_readings")
     border = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
     build(spark, store, wide.where(F.col(INGEST) < border), narrow.where(F.col(INGEST) < border), cut.date() - timedelta(days=1))
-    later = [df.where(F.col(INGEST) >= border) for df in (wide, narrow)]
-    for day in arrival_days(later[0].select(INGEST).unionByName(later[1].select(INGEST))):
-        merge_day(spark, store, *[arrivals_on(df, day) for df in later], day)
+    later = [DailyArrivals(df.where(F.col(INGEST) >= border), fresh_dir(spark, "arrivals")) for df in (wide, narrow)]
+    for day in sorted(later[0].days | later[1].days):
+        merge_day(spark, store, *[arrivals.on(day) for arrivals in later], day)
     return store
 
 

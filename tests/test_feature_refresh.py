@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
+from featureline.operators.arrivals import DailyArrivals
 from featureline.plans import feature_refresh as refresh
 from featureline.sources.schemas import NARROW_SCHEMA, WIDE_SCHEMA
 from tests.support import assert_frames_match, assert_matches_sql, duck
@@ -86,3 +87,13 @@ def test_no_readings(spark, tmp_path):
     refresh.build(spark, path, wide(spark, []), narrow(spark, []), date(2025, 7, 1))
     assert refresh.feature_table(spark, path).count() == 0
     assert refresh.feature_table(spark, path).columns == refresh.FEATURE_COLUMNS
+
+
+def test_a_day_of_arrivals_reads_its_own_files(spark, tmp_path):
+    rows = wide(spark, [("2025-07-01T10", 10_000, "2025-07-01T10"), ("2025-07-01T10", 20_000, "2025-07-02T00"), (None, 30_000, "2025-07-02T23")])
+    arrivals = DailyArrivals(rows, str(tmp_path / "arrivals"))
+    assert arrivals.days == {date(2025, 7, 1), date(2025, 7, 2)}
+    second = arrivals.on(date(2025, 7, 2))
+    assert second.schema == rows.schema and sorted(r["C1"] for r in second.collect()) == [20_000, 30_000]
+    assert all("arrival_day=2025-07-02" in f for f in second.inputFiles())
+    assert arrivals.on(date(2025, 7, 3)).count() == 0
