@@ -39,6 +39,8 @@ MISS = 1e-7
 #: Sets in a block of a family.
 BLOCK = 2_000
 FANOUT = 8
+#: Bytes of text that a task hashes at a time; the arrays for it take some 60 times as much.
+SLICE_BYTES = 500_000
 
 
 def bands_for(threshold: float) -> tuple[int, int]:
@@ -90,7 +92,7 @@ def describe(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     schema = T.StructType([docs.schema["id"], *T._parse_datatype_string("text_key long, n_shingles long, high long, low long, bands array<long>").fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 2_000_000):
+        for part in slices(batches, SLICE_BYTES):
             sizes, high, low, keys = [], [], [], []
             for s in shingle_sets(*text_bytes(part.column(1)), words):
                 sizes.append(len(s))
