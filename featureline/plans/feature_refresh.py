@@ -17,6 +17,7 @@ after a stop, with the same result. One writer at a time is assumed.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from featureline.columns import INGEST, NARROW_MEASURES, NARROW_TIME, SITE, VALID_HIGH, VALID_LOW, WIDE_MEASURES, WIDE_TIME, scaled
 from featureline.operators.arrivals import DailyArrivals
-from featureline.operators.cleaning import keep_latest, keep_one_per_key, latest_rank, rejection_reason
+from featureline.operators.cleaning import keep_one_per_key, latest_rank, rejection_reason
 from featureline.operators.scaling import ScalerModel
 from featureline.plans.models import DEFAULT_CUT
 from featureline.plans.pairing import NARROW_CLEAN_SQL, WIDE_CLEAN_SQL
@@ -33,10 +34,12 @@ from featureline.plans.series_features import (
     NARROW_FEATURE_NAMES, NARROW_FEATURES_SQL, WIDE_FEATURE_NAMES, WIDE_FEATURES_SQL, scored_pairs, scored_series_sql,
 )
 from featureline.sources.files import read_table
-from featureline.workspace import fresh_dir, materialize
+from featureline.workspace import Scratch, fresh_dir
 
 KEY = [SITE, "event_time"]
 MEASURES = {"wide": WIDE_MEASURES, "narrow": NARROW_MEASURES}
+#: Days whose changes are worked out at the same time.
+MERGES = 4
 FEATURE_COLUMNS = [
     *KEY, *WIDE_MEASURES, *scaled(WIDE_MEASURES), *WIDE_FEATURE_NAMES, *NARROW_MEASURES, *scaled(NARROW_MEASURES), *NARROW_FEATURE_NAMES,
 ]
@@ -67,7 +70,9 @@ def add_readings(store: str, rows: DataFrame, day: date) -> None:
 def current(series: str, seen: Column) -> Column:
     """The current measures of a key in one series, out of the readings for which ``seen`` holds."""
     measures = MEASURES[series]
-    return F.max_by(F.struct(*measures), F.when(seen & (F.col("series") == series), latest_rank(measures)))
+    best = F.max(F.when(seen & (F.col("series") == series), latest_rank(measures)))
+    # The rank holds each measure inverted, so the measures need not be carried beside it.
+    return F.when(best.isNotNull(), F.struct(*[F.bitwise_not(best[f"v{i}"]).alias(c) for i, c in enumerate(measures, start=1)]))
 
 
 def changed_rows(spark: SparkSession, store: str, day: date, dates: list[date]) -> DataFrame:
@@ -91,18 +96,45 @@ def changed_rows(spark: SparkSession, store: str, day: date, dates: list[date])
 
 def merge_day(spark: SparkSession, store: str, wide: DataFrame, narrow: DataFrame, day: date) -> None:
     """Merge the readings that arrived on one day into the feature table of ``store``."""
+    write_changes(spark, store, day, store_day(store, wide, narrow, day), frozen_models(spark, store))
+
+
+def store_day(store: str, wide: DataFrame, narrow: DataFrame, day: date) -> list[date]:
+    """Store the readings that arrived on one day; returns the event dates of the valid ones."""
     rows = one_table(wide, narrow)
     add_readings(store, rows, day)
     # One row per event date.
-    dates = [d for (d,) in rows.where(F.col("reason").isNull()).select("event_date").distinct().collect()]
-    write_changes(spark, store, day, dates)
+    return [d for (d,) in rows.where(F.col("reason").isNull()).select("event_date").distinct().collect()]
+
 
+def frozen_models(spark: SparkSession, store: str) -> list[ScalerModel]:
+    return [ScalerModel.load(spark, f"{store}/models/{s}") for s in MEASURES]
 
-def write_changes(spark: SparkSession, store: str, day: date, dates: list[date]) -> None:
-    models = [ScalerModel.load(spark, f"{store}/models/{s}") for s in MEASURES]
+
+def write_changes(spark: SparkSession, store: str, day: date, dates: list[date], models: list[ScalerModel]) -> None:
     if dates:
-        rows = scored_pairs(changed_rows(spark, store, day, dates), *models).select("change", *FEATURE_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{store}/changes/day={day.isoformat()}")
+        write_features(changed_rows(spark, store, day, dates), store, day, models)
+
+
+def write_features(pairs: DataFrame, store: str, day: date, models: list[ScalerModel]) -> None:
+    rows = scored_pairs(pairs, *models).select("change", *FEATURE_COLUMNS)
+    rows.write.mode("overwrite").parquet(f"{store}/changes/day={day.isoformat()}")
+
+
+def merge_days(spark: SparkSession, store: str, arrivals: list[DailyArrivals]) -> None:
+    """Merge every day of ``arrivals`` (wide, narrow), oldest first.
+
+    What a day changed depends on no later reading, so it is worked out while the readings of
+    the days after it are being stored.
+    """
+    models = frozen_models(spark, store)
+    with ThreadPoolExecutor(max_workers=MERGES) as pool:
+        merges = []
+        for day in sorted(arrivals[0].days | arrivals[1].days):
+            dates = store_day(store, *[series.on(day) for series in arrivals], day)
+            merges.append(pool.submit(write_changes, spark, store, day, dates, models))
+        for merge in merges:
+            merge.result()
 
 
 def build(spark: SparkSession, store: str, wide: DataFrame, narrow: DataFrame, day: date) -> None:
@@ -112,11 +144,15 @@ def build(spark: SparkSession, store: str, wide: DataFrame, narrow: DataFrame, d
     """
     rows = one_table(wide, narrow)
     add_readings(store, rows, day)
-    valid = materialize(rows.where(F.col("reason").isNull()), "first-readings")
-    for series, measures in MEASURES.items():
-        clean = keep_latest(valid.where(F.col("series") == series).select(*KEY, *measures, INGEST), KEY, measures)
-        ScalerModel.fit(clean, measures, "unit_std").save(spark, f"{store}/models/{series}")
-    write_changes(spark, store, day, [d for (d,) in valid.select("event_date").distinct().collect()])
+    stored = spark.read.schema(rows.withColumn("day", F.lit(day)).schema).parquet(f"{store}/readings")
+    valid = stored.where(F.col("reason").isNull() & (F.col("day") == day))
+    with Scratch(spark, "first-build") as scratch:
+        # Both series reduced at once: the statistics and the pairs need one shuffle in all.
+        states = scratch.materialize(valid.groupBy(*KEY).agg(*[current(s, F.lit(True)).alias(s) for s in MEASURES]), "current")
+        for series, measures in MEASURES.items():
+            ScalerModel.fit(states.where(F.col(series).isNotNull()).select(f"{series}.*"), measures, "unit_std").save(spark, f"{store}/models/{series}")
+        pairs = states.where(F.col("wide").isNotNull() & F.col("narrow").isNotNull())
+        write_features(pairs.select(F.lit("insert").alias("change"), *KEY, "wide.*", "narrow.*"), store, day, frozen_models(spark, store))
 
 
 def change_log(spark: SparkSession, store: str) -> DataFrame:
@@ -143,8 +179,7 @@ def refreshed_store(spark: SparkSession, folder: str, cut: datetime) -> str:
     border = F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz")
     build(spark, store, wide.where(F.col(INGEST) < border), narrow.where(F.col(INGEST) < border), cut.date() - timedelta(days=1))
     later = [DailyArrivals(df.where(F.col(INGEST) >= border), fresh_dir(spark, "arrivals")) for df in (wide, narrow)]
-    for day in sorted(later[0].days | later[1].days):
-        merge_day(spark, store, *[arrivals.on(day) for arrivals in later], day)
+    merge_days(spark, store, later)
     return store
 
 
