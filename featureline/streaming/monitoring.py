@@ -9,6 +9,7 @@ batch that is replayed after a stop finds what it found the first time.
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -63,17 +64,16 @@ def hourly_statistics_stream(stream: DataFrame, out: str, checkpoint: str, measu
     arrivals have passed its end by the lateness limit.
     """
 
-    def add(first: DataFrame, batch: DataFrame, number: int) -> None:
+    def add(first: DataFrame, earliest: datetime | None, number: int) -> None:
         spark, new = first.sparkSession, hour_statistics(first, measures)
+        ended = new.where(F.lit(False))
         if number:
-            new = new.unionByName(spark.read.schema(STATISTICS).parquet(f"{checkpoint}/hours/{(number - 1) % 2}").drop("as_of"))
-        hours = merge_statistics(new).persist()
-        earliest = batch.agg(F.min(INGEST)).first()[0]
-        # Later batches bring nothing from before this one's first arrival.
-        over = F.lit(False) if earliest is None else micros_between(F.lit(earliest.isoformat(sep=" ")).cast("timestamp_ntz"), F.col("hour")) > HOUR_US + LATENESS_US
-        write_batch(hours.where(over), f"{out}/hours", number)
-        hours.where(~over).withColumn("as_of", F.lit(number)).write.mode("overwrite").parquet(f"{checkpoint}/hours/{number % 2}")
-        hours.unpersist()
+            before = spark.read.schema(STATISTICS).parquet(f"{checkpoint}/hours/{(number - 1) % 2}").drop("as_of")
+            # This batch and later ones bring nothing from before its first arrival.
+            over = F.lit(False) if earliest is None else micros_between(F.lit(earliest.isoformat(sep=" ")).cast("timestamp_ntz"), F.col("hour")) > HOUR_US + LATENESS_US
+            ended, new = before.where(over), new.unionByName(before.where(~over))
+        write_batch(ended, f"{out}/hours", number)
+        merge_statistics(new).withColumn("as_of", F.lit(number)).write.mode("overwrite").parquet(f"{checkpoint}/hours/{number % 2}")
 
     valid = stream.where(rejection_reason(WIDE_TIME, measures).isNull())
     return first_arrival_stream(valid, WIDE_TIME, measures, f"{out}/readings", checkpoint, available_now, then=add)

@@ -10,6 +10,7 @@ released. A reading stamped in the future never closes an instant early.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,11 +104,11 @@ def quarantine_stream(stream: DataFrame, time_col: str, measures: list[str], out
 
 def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str], out: str, checkpoint: str,
                          available_now: bool = True, site: str = "site_id",
-                         then: Callable[[DataFrame, DataFrame, int], None] | None = None) -> StreamingQuery:
+                         then: Callable[[DataFrame, datetime | None, int], None] | None = None) -> StreamingQuery:
     """One row per (site, instant): the first arrival (smallest ingest time, ties to the
     smallest measures, nulls first), late rows dropped. Each key is written once.
 
-    ``then`` is called for each micro-batch with the rows it wrote, the batch itself and its number.
+    ``then`` is called for each micro-batch with the rows it wrote, the batch's earliest arrival and its number.
 
     Beside its progress the checkpoint keeps the keys written so far whose instant is still
     open. A micro-batch reads the keys its predecessor left and writes its own to the other
@@ -116,23 +117,26 @@ def first_arrival_stream(stream: DataFrame, time_col: str, measures: list[str],
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        best = on_time(batch, time_col).groupBy(site, time_col).agg(F.min(F.struct("ingest_time", *measures)).alias("b"))
-        first = best.select(site, time_col, *[F.col(f"b.{c}").alias(c) for c in measures], F.col("b.ingest_time").alias("ingest_time"))
-        keys = first.select(site, time_col)
+        columns = ["ingest_time", *measures]
+        keys = batch.select(site, time_col).schema
+        # No later batch begins before this arrival, and no row of this one came before it.
+        earliest = batch.agg(F.min("ingest_time")).first()[0]
+        rows = on_time(batch, time_col).select(site, time_col, F.struct(F.lit(True).alias("new"), *columns).alias("b"))
         if batch_id:
-            known = spark.read.schema(keys.schema).parquet(f"{checkpoint}/open-keys/{(batch_id - 1) % 2}")
-            same = first[site].eqNullSafe(known[site]) & (first[time_col] == known[time_col])
-            first = first.join(known, same, "left_anti")
+            known = spark.read.schema(keys).parquet(f"{checkpoint}/open-keys/{(batch_id - 1) % 2}")
+            if earliest is not None:  # an empty batch closes nothing
+                known = known.where(micros_between(F.lit(earliest.isoformat(sep=" ")).cast("timestamp_ntz"), F.col(time_col)) <= LATENESS_US)
+            # A known key comes first in its group and so keeps out whatever arrives for it.
+            none = [F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in columns]
+            rows = rows.unionByName(known.select(site, time_col, F.struct(F.lit(False).alias("new"), *none).alias("b")))
+        best = rows.groupBy(site, time_col).agg(F.min("b").alias("b")).where("b.new")
+        first = best.select(site, time_col, *[F.col(f"b.{c}").alias(c) for c in measures], F.col("b.ingest_time").alias("ingest_time"))
         write_batch(first, out, batch_id)
         if then:
-            then(spark.read.schema(first.schema).parquet(f"{out}/{BATCH}={batch_id}"), batch, batch_id)
-        written = spark.read.schema(keys.schema).parquet(f"{out}/{BATCH}={batch_id}")
+            then(spark.read.schema(first.schema).parquet(f"{out}/{BATCH}={batch_id}"), earliest, batch_id)
+        written = spark.read.schema(keys).parquet(f"{out}/{BATCH}={batch_id}")
         if batch_id:
-            earliest = batch.agg(F.min("ingest_time").alias("earliest"))
-            # One row: the arrival before which no later batch begins. An empty batch closes nothing.
-            open_still = F.col("earliest").isNull() | (micros_between(F.col("earliest"), F.col(time_col)) <= LATENESS_US)
-            still = known.join(F.broadcast(earliest), open_still, "left_semi")
-            written = written.unionByName(still)
+            written = written.unionByName(known)
         written.write.mode("overwrite").parquet(f"{checkpoint}/open-keys/{batch_id % 2}")
 
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
